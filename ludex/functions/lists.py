@@ -59,4 +59,4 @@ def keys_or_array(c: Column) -> Column:
 
 def json_length(c: Column) -> Column:
     """Number of keys of an object or elements of an array; 0 otherwise."""
-    return F.coalesce(F.json_object_length(c), F.json_array_length(c), F.lit(0))
+    return F.coalesce(F.size(F.json_object_keys(c)), F.json_array_length(c), F.lit(0))

@@ -35,12 +35,10 @@ def canon(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, dict):
+        return tuple(canon(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(canon(x) for x in v)
-    if isinstance(v, dict):
-        return tuple((k, canon(x)) for k, x in v.items())
-    if hasattr(v, "asDict"):
-        return tuple((k, canon(x)) for k, x in v.asDict().items())
     if hasattr(v, "tolist"):
         return canon(v.tolist())
     return v
