@@ -94,7 +94,7 @@ def _lead_dec(c: str, p: int, s: int) -> str:
     return f"CASE WHEN {x} = '' THEN CAST(0 AS DECIMAL({p},{s})) ELSE try_cast({x} AS DECIMAL({p},{s})) END"
 
 
-def _rel_key(c: str) -> str:
+def rel_key(c: str) -> str:
     return f"trim(regexp_replace(lower({c}), '[^a-z0-9]+', ' ', 'g'))"
 
 
@@ -105,7 +105,7 @@ WITH num AS (
 ), kept AS (
   SELECT * FROM num QUALIFY row_number() OVER (PARTITION BY app_key ORDER BY row_no) = 1
 )
-SELECT app_key AS app_id, name, {_rel_key('name')} AS name_normalized,
+SELECT app_key AS app_id, name, {rel_key('name')} AS name_normalized,
   coalesce(try_strptime(release_date, '%b %-d, %Y'), try_strptime(release_date, '%-d %b, %Y'),
            try_strptime(release_date, '%B %-d, %Y'))::DATE AS release_date,
   {_lead('required_age', 'INTEGER')} AS required_age,
@@ -146,7 +146,7 @@ QUALIFY row_number() OVER (PARTITION BY CAST(year AS INTEGER), CAST(month AS INT
 
 _HUB_KEYS = f"""
 hub AS (
-  SELECT CAST(app_id AS BIGINT) AS app_id, {_rel_key('name')} AS title_key FROM catalog_rows
+  SELECT CAST(app_id AS BIGINT) AS app_id, {rel_key('name')} AS title_key FROM catalog_rows
   WHERE regexp_full_match(app_id, '[0-9]+') AND try_cast(app_id AS BIGINT) IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY CAST(app_id AS BIGINT) ORDER BY row_no) = 1
 )"""
@@ -161,7 +161,7 @@ totals AS (
 SERIES_FACT_SQL = f"""
 WITH {_HUB_KEYS}, {_TOTALS_KEYS},
 s AS (
-  SELECT row_no, {_rel_key('game')} AS title_key,
+  SELECT row_no, {rel_key('game')} AS title_key,
     {_lead('year', 'INTEGER')} AS year, {_lead('month', 'INTEGER')} AS month,
     {_lead('rank_in_month', 'INTEGER')} AS rank_in_month,
     {_lead('hours_watched')} AS hours_watched, {_lead('hours_streamed')} AS hours_streamed,
@@ -180,7 +180,7 @@ QUALIFY row_number() OVER (PARTITION BY hub.app_id, s.year, s.month ORDER BY s.r
 REVIEW_FACT_SQL = f"""
 WITH {_HUB_KEYS},
 r AS (
-  SELECT row_no, {_rel_key('name')} AS title_key, trim(platform) AS platform,
+  SELECT row_no, {rel_key('name')} AS title_key, trim(platform) AS platform,
     CASE WHEN regexp_full_match(trim(meta_score), '[+-]?[0-9]+') THEN try_cast(trim(meta_score) AS INTEGER) END
       AS meta_score,
     CASE WHEN lower(trim(coalesce(user_review, ''))) IN ('', 'tbd', 'nan') THEN NULL
