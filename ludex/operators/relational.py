@@ -281,12 +281,13 @@ def name_key(c):
 def dimension_from_items(items: DataFrame, group: list[str]) -> DataFrame:
     """Distinct items per ``group`` under the name collation, named by the binary-smallest spelling.
 
-    Returns ``group + [name, name_key, id]``; ``id`` is a positive surrogate key,
-    assigned after sorting by name so that equal inputs give equal ids.
+    Returns ``group + [name, id]``; ``id`` is a positive surrogate key, assigned
+    after sorting by name so that equal inputs give equal ids. Lookups compare
+    ``name_key(name)``, which equals the key of every spelling in the item.
     """
     dim = (items.groupBy(*group, name_key(F.col("item")).alias("name_key"))
            .agg(F.min("item").alias("name")))
-    return (dim.orderBy(*group, "name")
+    return (dim.drop("name_key").orderBy(*group, "name")
             .withColumn("id", F.monotonically_increasing_id() + 1))
 
 
@@ -300,7 +301,8 @@ def build_list_bridges(catalog: DataFrame, dimensions: DataFrame) -> DataFrame:
     pairs = (list_items(numeric_catalog(catalog), ["app_key"])
              .select("kind", F.col("app_key").alias("app_id"), name_key(F.col("item")).alias("name_key"))
              .distinct())
-    return pairs.join(dimensions.select("kind", "name_key", "name", "id"), ["kind", "name_key"]).select(
+    dims = dimensions.select("kind", name_key(F.col("name")).alias("name_key"), "name", "id")
+    return pairs.join(dims, ["kind", "name_key"]).select(
         "kind", "app_id", "name", "id")
 
 
@@ -325,7 +327,8 @@ def build_language_roles(catalog: DataFrame, languages: DataFrame) -> DataFrame:
     pairs = (language_items(numeric_catalog(catalog), ["app_key"])
              .select(F.col("app_key").alias("app_id"), "role", name_key(F.col("item")).alias("name_key"))
              .distinct())
-    return pairs.join(languages.select("name_key", "name", "id"), "name_key").select(
+    dims = languages.select(name_key(F.col("name")).alias("name_key"), "name", "id")
+    return pairs.join(dims, "name_key").select(
         "app_id", F.col("name").alias("language"), "role", F.col("id").alias("language_id"))
 
 
