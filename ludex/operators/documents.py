@@ -41,12 +41,15 @@ REVIEW_ELEMENT_FIELDS = ("platform", "meta_score", "user_review", "summary", "re
 
 # ------------------------------------------------------------ cleaned rows
 
-def clean_series_rows(series: DataFrame) -> DataFrame:
-    """Monthly series rows typed for documents: whole-value integers, the document title key."""
+def clean_series_rows(series: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Monthly series rows typed for documents: whole-value integers, the document title key.
+
+    ``extra`` names staged columns to carry along unchanged (such as ``loaded_at``).
+    """
     c = F.col
     ratio = strip(c("avg_viewer_ratio"))
     return series.where(strip(c("game")) != "").select(
-        "row_no",
+        "row_no", *extra,
         strip(c("game")).alias("game"),
         title_key(c("game")).alias("name_normalized"),
         strict_int(c("year"), "int").alias("year"),
