@@ -192,7 +192,6 @@ r AS (
 )
 SELECT hub.app_id, r.platform, r.meta_score, r.user_review, r.summary, r.mc_release_date
 FROM r JOIN hub ON hub.title_key = r.title_key AND r.title_key <> ''
-WHERE r.platform IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY hub.app_id, r.platform ORDER BY r.row_no) = 1
 """
 

@@ -228,7 +228,7 @@ def typed_reviews_for_fact(reviews: DataFrame) -> DataFrame:
 
 def build_review_fact(reviews: DataFrame, hub: DataFrame) -> DataFrame:
     """``metacritic_entry``: one row per (app_id, trimmed platform), lowest row_no winning."""
-    typed = typed_reviews_for_fact(reviews).where((F.col("title_key") != "") & F.col("platform").isNotNull())
+    typed = typed_reviews_for_fact(reviews).where(F.col("title_key") != "")
     winners = first_per_key(typed, ["title_key", "platform"], ["row_no"])
     return winners.join(hub_title_keys(hub), "title_key").select(*REVIEW_FACT_COLUMNS)
 
@@ -236,7 +236,7 @@ def build_review_fact(reviews: DataFrame, hub: DataFrame) -> DataFrame:
 def review_fact_dropped(reviews: DataFrame, hub: DataFrame) -> DataFrame:
     typed = typed_reviews_for_fact(reviews)
     keys = hub_title_keys(hub).select("title_key").distinct()
-    matched = typed.join(keys, "title_key", "left_semi").where(F.col("platform").isNotNull())
+    matched = typed.join(keys, "title_key", "left_semi")
     winners = first_per_key(matched, ["title_key", "platform"], ["row_no"])
     unmatched = typed.join(matched.select("row_no"), "row_no", "left_anti").select(
         "row_no", F.lit("unmatched title").alias("reason"))
