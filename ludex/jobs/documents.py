@@ -125,8 +125,9 @@ def first_n_periods(spark: SparkSession, source_dir: str, n: int = SAMPLE_TIMELI
 
 def review_resolution_pc(spark: SparkSession, source_dir: str) -> DataFrame:
     """One critic review per title: its PC entry (the lowest row_no)."""
-    rows = doc.clean_review_rows(Sources(spark, source_dir).critic_reviews).where(
-        (F.col("name_normalized") != "") & (F.col("platform") == "PC"))
+    # The contains() test is implied by the stripped equality and can be pushed to the scan.
+    staged = Sources(spark, source_dir).critic_reviews.where(F.col("platform").contains("PC"))
+    rows = doc.clean_review_rows(staged).where((F.col("name_normalized") != "") & (F.col("platform") == "PC"))
     return first_per_key(rows, ["name_normalized"], ["row_no"]).select(
         "name_normalized", "row_no", "meta_score", "user_review")
 

@@ -49,7 +49,7 @@ REVIEW_FACT_COLUMNS = ("app_id", "platform", "meta_score", "user_review", "summa
 
 def numeric_catalog(catalog: DataFrame) -> DataFrame:
     """Catalogue records whose app_id is only ASCII digits, with ``app_key`` as a number."""
-    return (catalog.where(all_digits(F.col("app_id")))
+    return (catalog.where(F.col("app_id").isNotNull() & all_digits(F.col("app_id")))
             .withColumn("app_key", F.col("app_id").try_cast("bigint"))
             .where(F.col("app_key").isNotNull()))
 
@@ -116,7 +116,7 @@ def hub_title_keys(hub: DataFrame) -> DataFrame:
 def period_totals_candidates(totals: DataFrame) -> DataFrame:
     """Typed totals rows with a numeric (year, month), before the month check and dedupe."""
     c = F.col
-    return (totals.where(all_digits(c("year")) & all_digits(c("month")))
+    return (totals.where(c("year").isNotNull() & c("month").isNotNull() & all_digits(c("year")) & all_digits(c("month")))
             .select(
                 "row_no",
                 c("year").try_cast("int").alias("year"),
