@@ -286,3 +286,44 @@ SELECT _id, json_extract_string(game, '$.name') AS name FROM games
 WHERE json_type(game, '$.full_audio_languages') = 'ARRAY'
   AND list_contains(json_extract_string(game, '$.full_audio_languages[*]'), 'German')
 """
+
+
+def _json_int_or_zero(field: str) -> str:
+    return f"coalesce(try_cast(json_extract_string(game, '$.{field}') AS INTEGER), 0)"
+
+
+def _json_positive(field: str) -> str:
+    v = f"try_cast(json_extract_string(game, '$.{field}') AS INTEGER)"
+    return f"CASE WHEN {v} > 0 THEN {v} END"
+
+
+def _json_list(field: str) -> str:
+    return (f"CASE WHEN json_type(game, '$.{field}') = 'ARRAY' "
+            f"THEN CAST(json_extract_string(game, '$.{field}[*]') AS VARCHAR[]) ELSE []::VARCHAR[] END")
+
+
+DOCUMENT_SCALAR_FIELDS_SQL = f"""
+WITH {_KEYED}
+SELECT chunk_id, _id,
+  coalesce({_sdbl("json_extract_string(game, '$.price')")}, 0.0) AS price_usd,
+  coalesce({_sint("json_extract_string(game, '$.discount')", 'INTEGER')}, 0) AS discount_pct,
+  {_json_int_or_zero('required_age')}, {_json_int_or_zero('dlc_count')}, {_json_int_or_zero('peak_ccu')},
+  {_json_int_or_zero('achievements')}, {_json_int_or_zero('recommendations')},
+  {_json_int_or_zero('positive')}, {_json_int_or_zero('negative')},
+  {_json_int_or_zero('average_playtime_forever')}, {_json_int_or_zero('median_playtime_forever')},
+  {_json_positive('metacritic_score')}, {_json_positive('user_score')},
+  nullif(json_extract_string(game, '$.about_the_game'), '') AS about,
+  nullif(json_extract_string(game, '$.header_image'), '') AS header_image_url
+FROM keyed
+"""
+
+DOCUMENT_LIST_FIELDS_SQL = f"""
+WITH {_KEYED}
+SELECT chunk_id, _id, {_json_list('developers')}, {_json_list('publishers')}, {_json_list('genres')},
+  {_json_list('categories')}, {_json_list('supported_languages')}, {_json_list('full_audio_languages')},
+  CASE json_type(game, '$.tags')
+    WHEN 'OBJECT' THEN json_keys(game, '$.tags')
+    WHEN 'ARRAY' THEN CAST(json_extract_string(game, '$.tags[*]') AS VARCHAR[])
+    ELSE []::VARCHAR[] END
+FROM keyed
+"""

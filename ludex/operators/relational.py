@@ -9,6 +9,8 @@ would later throw away.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -149,12 +151,25 @@ def period_totals_dropped(totals: DataFrame) -> DataFrame:
     return bad.unionByName(repeated)
 
 
-def period_keys(totals_table: DataFrame) -> DataFrame:
-    """The (year, month) pairs of the totals table, broadcast after a size check.
+_CHECKED_TOTALS: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
+
+
+def checked_totals(totals_table: DataFrame) -> DataFrame:
+    """The totals table marked for broadcast after one size check per table object.
 
-    The table holds one row per calendar month, so it stays small at any data size.
+    The table holds one row per calendar month, so it stays small at any data
+    size; the check guards against a malformed input all the same.
     """
-    return broadcast_if_small(totals_table.select("year", "month"))
+    checked = _CHECKED_TOTALS.get(totals_table)
+    if checked is None:
+        checked = broadcast_if_small(totals_table)
+        _CHECKED_TOTALS[totals_table] = checked
+    return checked
+
+
+def period_keys(totals_table: DataFrame) -> DataFrame:
+    """The (year, month) pairs of the totals table, for a broadcast semi join."""
+    return checked_totals(totals_table).select("year", "month")
 
 
 # ------------------------------------------------------------------ series fact

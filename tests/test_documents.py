@@ -14,6 +14,8 @@ CASES = [
     ("platform_flags_from_json", jobs.platform_flags_from_json, jobs.PLATFORM_FLAGS_FROM_JSON_SQL),
     ("tag_shape_resolution", jobs.tag_shape_resolution, jobs.TAG_SHAPE_RESOLUTION_SQL),
     ("games_with_language_role", jobs.games_with_language_role, jobs.GAMES_WITH_LANGUAGE_ROLE_SQL),
+    ("document_scalar_fields", jobs.document_scalar_fields, jobs.DOCUMENT_SCALAR_FIELDS_SQL),
+    ("document_list_fields", jobs.document_list_fields, jobs.DOCUMENT_LIST_FIELDS_SQL),
 ]
 
 
