@@ -313,8 +313,12 @@ def build_list_dimensions(catalog: DataFrame) -> DataFrame:
 
 def build_list_bridges(catalog: DataFrame, dimensions: DataFrame) -> DataFrame:
     """(kind, app_id, name, id): each numeric-id game linked to its dimension items once."""
-    pairs = (list_items(numeric_catalog(catalog), ["app_key"])
-             .select("kind", F.col("app_key").alias("app_id"), name_key(F.col("item")).alias("name_key"))
+    return bridges_from_items(list_items(numeric_catalog(catalog), ["app_key"]), dimensions)
+
+
+def bridges_from_items(items: DataFrame, dimensions: DataFrame) -> DataFrame:
+    """Bridges from (kind, app_key, item) rows of numeric-id records and the dimensions."""
+    pairs = (items.select("kind", F.col("app_key").alias("app_id"), name_key(F.col("item")).alias("name_key"))
              .distinct())
     dims = dimensions.select("kind", name_key(F.col("name")).alias("name_key"), "name", "id")
     return pairs.join(dims, ["kind", "name_key"]).select(
@@ -363,4 +367,5 @@ def build_game_platforms(catalog: DataFrame) -> DataFrame:
 
 def platform_table(spark) -> DataFrame:
     """The seeded platform table."""
-    return spark.createDataFrame([(name,) for name, _ in PLATFORMS], "platform_name string")
+    values = ", ".join(f"('{name}')" for name, _ in PLATFORMS)
+    return spark.sql(f"SELECT * FROM VALUES {values} AS platform(platform_name)")

@@ -1,10 +1,11 @@
 """The relational load: four staged sources to the 18-table model, plus drop reports.
 
 Every table is written with overwrite, so a rerun (also after a stop part way)
-replaces all output. Dimensions are written before bridges and re-read, so the
-ids a bridge holds are exactly the ids of the written dimension. Large shared
-intermediates (the hub, the totals) are written once and re-read, which cuts
-their lineage and spares recomputing them for each dependent table.
+replaces all output. Tables are written in three waves; the tables of a wave
+are independent and written concurrently. Shared intermediates (the hub, the
+split list items, the totals, the dimensions) are written in an earlier wave
+and re-read, which cuts their lineage, spares recomputing them, and makes the
+ids a bridge holds exactly the ids of the written dimension.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from ludex.functions.text import all_digits
 from ludex.operators import relational as rel
 from ludex.session import apply_settings
-from ludex.sources.tables import overwrite_table
+from ludex.sources.tables import write_tables
 
 # Output tables in the order they are written and reported.
 TABLES = (
@@ -33,36 +34,46 @@ def relational_model_load(spark: SparkSession, catalog: DataFrame, series: DataF
     def path(name: str) -> str:
         return f"{out_dir}/{name}"
 
-    hub = overwrite_table(rel.build_hub(catalog), path("game"))
-    dims = overwrite_table(rel.build_list_dimensions(catalog), path("_list_dimensions"))
-    for kind in ("developer", "publisher", "genre", "category", "tag"):
-        overwrite_table(dims.where(F.col("kind") == kind).select(F.col("id").alias(f"{kind}_id"),
-                                                                  F.col("name").alias(f"{kind}_name")), path(kind))
-    languages = overwrite_table(rel.build_language_dimension(catalog), path("_language_dimension"))
-    overwrite_table(languages.select(F.col("id").alias("language_id"), F.col("name").alias("language_name")),
-                    path("language"))
+    # Wave 1: tables that read only the staged sources. The comma lists are split
+    # once into _list_items; dimensions and bridges both read the written items.
+    items = rel.list_items(catalog.withColumn("app_key", F.when(all_digits(F.col("app_id")),
+                                                                F.col("app_id").try_cast("bigint"))), ["app_key", "row_no"])
+    w1 = write_tables({
+        path("game"): rel.build_hub(catalog),
+        path("_list_items"): items,
+        path("_language_dimension"): rel.build_language_dimension(catalog),
+        path("platform"): rel.platform_table(spark),
+        path("game_platform"): rel.build_game_platforms(catalog),
+        path("twitch_global_month"): rel.build_period_totals(totals),
+        path("_report/game_duplicates"): rel.hub_dropped_duplicates(catalog),
+        path("_report/game_misaligned"): catalog.where(~all_digits(F.col("app_id"))).select(
+            "row_no", "app_id", F.lit("non-numeric app_id").alias("reason")),
+        path("_report/twitch_global_month_dropped"): rel.period_totals_dropped(totals),
+    })
+    hub, items, languages = w1[path("game")], w1[path("_list_items")], w1[path("_language_dimension")]
+    totals_table = w1[path("twitch_global_month")]
 
-    bridges = rel.build_list_bridges(catalog, dims)
-    for kind in ("developer", "publisher", "genre", "category", "tag"):
-        overwrite_table(bridges.where(F.col("kind") == kind).select("app_id", F.col("id").alias(f"{kind}_id")),
-                        path(f"game_{kind}"))
-    overwrite_table(rel.build_language_roles(catalog, languages).select("app_id", "language_id", "role"),
-                    path("game_language"))
-    overwrite_table(rel.platform_table(spark), path("platform"))
-    overwrite_table(rel.build_game_platforms(catalog), path("game_platform"))
-    totals_table = overwrite_table(rel.build_period_totals(totals), path("twitch_global_month"))
-    overwrite_table(rel.build_series_fact(series, hub, totals_table), path("twitch_month"))
-    overwrite_table(rel.build_review_fact(reviews, hub), path("metacritic_entry"))
+    # Wave 2: dimensions and facts over the written hub, items and totals.
+    w2 = write_tables({
+        path("_list_dimensions"): rel.dimension_from_items(items, ["kind"]),
+        path("language"): languages.select(F.col("id").alias("language_id"), F.col("name").alias("language_name")),
+        path("game_language"): rel.build_language_roles(catalog, languages).select("app_id", "language_id", "role"),
+        path("twitch_month"): rel.build_series_fact(series, hub, totals_table),
+        path("metacritic_entry"): rel.build_review_fact(reviews, hub),
+        path("_report/twitch_month_dropped"): rel.series_fact_dropped(series, hub, totals_table),
+        path("_report/metacritic_entry_dropped"): rel.review_fact_dropped(reviews, hub),
+    })
+    dims = w2[path("_list_dimensions")]
 
-    # Reports of rows left out, so no row disappears silently.
-    overwrite_table(rel.hub_dropped_duplicates(catalog), path("_report/game_duplicates"))
-    overwrite_table(catalog.where(~all_digits(F.col("app_id")))
-                    .select("row_no", "app_id", F.lit("non-numeric app_id").alias("reason")),
-                    path("_report/game_misaligned"))
-    overwrite_table(rel.period_totals_dropped(totals), path("_report/twitch_global_month_dropped"))
-    overwrite_table(rel.series_fact_dropped(series, hub, totals_table), path("_report/twitch_month_dropped"))
-    overwrite_table(rel.review_fact_dropped(reviews, hub), path("_report/metacritic_entry_dropped"))
-    overwrite_table(bridge_orphans(catalog, dims), path("_report/bridge_orphans"))
+    # Wave 3: the five dimension tables and their bridges, over the written dimensions.
+    bridges = rel.bridges_from_items(items.where(F.col("app_key").isNotNull()), dims)
+    w3 = {path("_report/bridge_orphans"): items.where(F.col("app_key").isNull()).select("kind", "row_no", "item")}
+    for kind in ("developer", "publisher", "genre", "category", "tag"):
+        w3[path(kind)] = dims.where(F.col("kind") == kind).select(
+            F.col("id").alias(f"{kind}_id"), F.col("name").alias(f"{kind}_name"))
+        w3[path(f"game_{kind}")] = bridges.where(F.col("kind") == kind).select(
+            "app_id", F.col("id").alias(f"{kind}_id"))
+    write_tables(w3)
 
     counts = [spark.read.parquet(path(t)).agg(F.count("*").alias("n")).select(F.lit(t).alias("table_name"), "n")
               for t in TABLES]
@@ -71,8 +82,3 @@ def relational_model_load(spark: SparkSession, catalog: DataFrame, series: DataF
         out = out.unionByName(c)
     return out
 
-
-def bridge_orphans(catalog: DataFrame, dims: DataFrame) -> DataFrame:
-    """List items of records whose app id is not numeric: their bridge rows would have no game."""
-    bad = catalog.where(~all_digits(F.col("app_id")))
-    return rel.list_items(bad, ["row_no"]).select("kind", "row_no", "item")

@@ -60,9 +60,13 @@ class Sources:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        """The table, read once per ``Sources``; reusing one DataFrame lets Spark reuse its exchanges."""
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.folder, name)
+        return self._tables[name]
 
     @property
     def catalog_rows(self) -> DataFrame:

@@ -9,6 +9,7 @@ version; the previous version stays untouched until the new one is complete.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,19 @@ def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_tables(frames: dict[str, DataFrame], max_parallel: int = 8) -> dict[str, DataFrame]:
+    """Overwrite several independent tables at once (path -> frame); return them re-read.
+
+    Each write is its own Spark job; submitting them from parallel threads lets
+    the scheduler run small jobs side by side instead of one after another.
+    """
+    if not frames:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(frames))) as pool:
+        futures = {path: pool.submit(overwrite_table, df, path) for path, df in frames.items()}
+        return {path: f.result() for path, f in futures.items()}
+
+
 def write_jsonl(df: DataFrame, path: str) -> None:
     """One UTF-8 JSON object per line, null fields written as null, replacing earlier output."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path)
