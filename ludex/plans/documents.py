@@ -8,6 +8,8 @@ the totals documents refuses that whole write, leaving the target as it was.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,10 +34,15 @@ def document_preprocess(spark: SparkSession, objects: DataFrame, series: DataFra
     """Write the four cleaned JSON Lines sets (replacing earlier output); return (output, n)."""
     apply_settings(spark)
     games = doc.keyed_games(objects)
-    games_jsonl_lines(games).write.mode("overwrite").text(f"{out_dir}/games")
-    write_jsonl(doc.clean_series_rows(series), f"{out_dir}/series")
-    write_jsonl(doc.build_period_documents(totals), f"{out_dir}/totals")
-    write_jsonl(doc.clean_review_rows(reviews), f"{out_dir}/reviews")
+    writes = [
+        lambda: games_jsonl_lines(games).write.mode("overwrite").text(f"{out_dir}/games"),
+        lambda: write_jsonl(doc.clean_series_rows(series), f"{out_dir}/series"),
+        lambda: write_jsonl(doc.build_period_documents(totals), f"{out_dir}/totals"),
+        lambda: write_jsonl(doc.clean_review_rows(reviews), f"{out_dir}/reviews"),
+    ]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for f in [pool.submit(w) for w in writes]:
+            f.result()
     counts = [spark.read.text(f"{out_dir}/{name}").agg(F.count("*").alias("n"))
               .select(F.lit(name).alias("output"), "n") for name in PREPROCESS_OUTPUTS]
     return counts[0].unionByName(counts[1]).unionByName(counts[2]).unionByName(counts[3])
