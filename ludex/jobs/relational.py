@@ -10,29 +10,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludex.functions.text import all_digits
 from ludex.operators import relational as rel
-from ludex.operators.common import first_per_key
-from ludex.session import apply_settings
-from ludex.sources.staged import Sources
+from ludex.operators.common import union_all
+from ludex.session import apply_settings, output_dir
+from ludex.sources.staged import LIST_KINDS, Sources
+from ludex.sources.tables import write_tables
 
 
 def game_hub(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed game hub, one row per numeric app id (lowest row_no wins)."""
+    """Typed game hub, one row per numeric app id (lowest row_no wins).
+
+    Also writes the quarantined records (app_id not a number) whole, with the
+    reason, and the records dropped as repeats of an app id.
+    """
     apply_settings(spark)
-    return rel.build_hub(Sources(spark, source_dir).catalog_rows)
+    catalog = Sources(spark, source_dir).catalog_rows
+    out = output_dir(spark, "game_hub", source_dir)
+    numeric = F.when(all_digits(F.col("app_id")), F.col("app_id").try_cast("bigint"))
+    written = write_tables({
+        f"{out}/game": rel.build_hub(catalog),
+        f"{out}/quarantine": catalog.where(numeric.isNull()).withColumn("reason", F.lit("non-numeric app_id")),
+        f"{out}/dropped_duplicates": rel.hub_dropped_duplicates(catalog),
+    })
+    return written[f"{out}/game"]
 
 
 def period_totals_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Platform-wide monthly totals, one row per valid (year, month)."""
-    return rel.build_period_totals(Sources(spark, source_dir).stream_totals)
+    """Platform-wide monthly totals, one row per valid (year, month); dropped rows are reported."""
+    totals = Sources(spark, source_dir).stream_totals
+    out = output_dir(spark, "period_totals_table", source_dir)
+    written = write_tables({f"{out}/twitch_global_month": rel.build_period_totals(totals),
+                            f"{out}/dropped": rel.period_totals_dropped(totals)})
+    return written[f"{out}/twitch_global_month"]
 
 
 def series_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly series rows attached to hub games by title, for months in the totals."""
+    """Monthly series rows attached to hub games by title, for months in the totals.
+
+    Also writes the series rows left out (unmatched title, month not in the
+    totals, repeated month) with the reason.
+    """
     src = Sources(spark, source_dir)
     hub = rel.build_hub(src.catalog_rows)
     totals = rel.build_period_totals(src.stream_totals)
-    return rel.build_series_fact(src.stream_months, hub, totals)
+    out = output_dir(spark, "series_fact", source_dir)
+    written = write_tables({f"{out}/twitch_month": rel.build_series_fact(src.stream_months, hub, totals),
+                            f"{out}/dropped": rel.series_fact_dropped(src.stream_months, hub, totals)})
+    return written[f"{out}/twitch_month"]
 
 
 def review_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,17 +66,40 @@ def review_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return rel.build_review_fact(src.critic_reviews, rel.build_hub(src.catalog_rows))
 
 
+def _write_dimensions(spark: SparkSession, catalog: DataFrame, out: str) -> DataFrame:
+    """Write the five dimension tables (id, name); return (kind, name, id) read back from them."""
+    dims = rel.build_list_dimensions(catalog)
+    kinds = [k for k, _ in LIST_KINDS]
+    written = write_tables({f"{out}/{k}": dims.where(F.col("kind") == k).select(
+        F.col("id").alias(f"{k}_id"), F.col("name").alias(f"{k}_name")) for k in kinds})
+    return union_all([written[f"{out}/{k}"].select(F.lit(k).alias("kind"), F.col(f"{k}_name").alias("name"),
+                                                   F.col(f"{k}_id").alias("id")) for k in kinds])
+
+
 def list_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Developer, publisher, genre, category and tag dimensions with surrogate ids."""
-    dims = rel.build_list_dimensions(Sources(spark, source_dir).catalog_rows)
-    return dims.select("kind", "name", "id")
+    """Developer, publisher, genre, category and tag dimensions, written as five tables."""
+    catalog = Sources(spark, source_dir).catalog_rows
+    return _write_dimensions(spark, catalog, output_dir(spark, "list_dimensions", source_dir))
 
 
 def list_bridges(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Games linked to their list dimension items, by item name."""
+    """Games linked to their list items: five bridge tables of dimension ids, by item name.
+
+    Also reports the list items of records whose app id is not a number, whose
+    bridge rows would have no game.
+    """
     catalog = Sources(spark, source_dir).catalog_rows
-    dims = rel.build_list_dimensions(catalog)
-    return rel.build_list_bridges(catalog, dims).select("kind", "app_id", "name")
+    out = output_dir(spark, "list_bridges", source_dir)
+    dims = _write_dimensions(spark, catalog, f"{out}/dimensions")
+    bridges = rel.build_list_bridges(catalog, dims)
+    kinds = [k for k, _ in LIST_KINDS]
+    numeric = F.when(all_digits(F.col("app_id")), F.col("app_id").try_cast("bigint"))
+    frames = {f"{out}/game_{k}": bridges.where(F.col("kind") == k).select("app_id", F.col("id").alias(f"{k}_id"))
+              for k in kinds}
+    frames[f"{out}/_bridges"] = bridges
+    frames[f"{out}/orphans"] = rel.list_items(catalog.where(numeric.isNull()), ["row_no"])
+    written = write_tables(frames)
+    return written[f"{out}/_bridges"].select("kind", "app_id", "name")
 
 
 def language_dimension(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ persist intermediate results write them.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -68,3 +69,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique path inside the shared folder (one per call)."""
     return work_path(spark, *parts, uuid.uuid4().hex)
+
+
+def output_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """A stable output folder for ``job`` over ``source_dir`` in the shared work folder.
+
+    Reruns on the same input replace (or resume) the same output.
+    """
+    tag = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return work_path(spark, job, tag)
