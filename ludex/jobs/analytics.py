@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.functions.text import title_key
-from ludex.jobs.relational import REVIEW_FACT_SQL, SERIES_FACT_SQL, rel_key
+from ludex.jobs.relational import GAME_HUB_SQL, LIST_BRIDGES_SQL, REVIEW_FACT_SQL, SERIES_FACT_SQL, rel_key
 from ludex.operators import analytics as an
 from ludex.operators import profile as prof
 from ludex.operators import relational as rel
@@ -250,3 +250,29 @@ FROM catalog_rows
 UNION ALL SELECT 'series', row_no, {_doc_key('game')}, {_doc_key('game', False)} FROM stream_months
 UNION ALL SELECT 'reviews', row_no, {_doc_key('name')}, {_doc_key('name', False)} FROM critic_reviews
 """
+
+GENRE_MONTHLY_HOURS_SQL = f"""
+WITH b AS (SELECT app_id, name FROM ({LIST_BRIDGES_SQL}) WHERE kind = 'genre'),
+f AS ({SERIES_FACT_SQL}), t AS ({_TOTALS})
+SELECT b.name AS genre, f.year, f.month, sum(f.hours_watched) AS hours_watched,
+  CASE WHEN any_value(t.total_hours_watched) = 0 THEN NULL
+       ELSE sum(f.hours_watched)::DOUBLE / any_value(t.total_hours_watched)::DOUBLE END AS share
+FROM b JOIN f ON f.app_id = b.app_id JOIN t ON t.year = f.year AND t.month = f.month
+GROUP BY b.name, f.year, f.month
+"""
+
+DEVELOPER_PORTFOLIO_SQL = f"""
+WITH b AS (SELECT app_id, name FROM ({LIST_BRIDGES_SQL}) WHERE kind = 'developer'),
+hub AS ({GAME_HUB_SQL}), f AS ({SERIES_FACT_SQL}), r AS ({REVIEW_FACT_SQL}),
+per AS (
+  SELECT hub.app_id, hub.price_usd,
+    (SELECT sum(hours_watched) FROM f WHERE f.app_id = hub.app_id) AS hours,
+    EXISTS (SELECT 1 FROM f WHERE f.app_id = hub.app_id) AS streamed,
+    EXISTS (SELECT 1 FROM r WHERE r.app_id = hub.app_id) AS reviewed
+  FROM hub
+)
+SELECT b.name AS developer, count(DISTINCT b.app_id) AS games, count(*) FILTER (reviewed) AS reviewed_games,
+  count(*) FILTER (streamed) AS streamed_games, coalesce(sum(hours), 0) AS hours_watched,
+  avg(price_usd::DOUBLE) AS avg_price
+FROM b JOIN per ON per.app_id = b.app_id GROUP BY b.name
+"""

@@ -327,3 +327,77 @@ SELECT chunk_id, _id, {_json_list('developers')}, {_json_list('publishers')}, {_
     ELSE []::VARCHAR[] END
 FROM keyed
 """
+
+
+# Games one per _id (lowest chunk) with the cleaned series and review rows of their key.
+_GAMES_ONE = f"""
+{_KEYED}, games AS (
+  SELECT * FROM keyed QUALIFY row_number() OVER (PARTITION BY _id ORDER BY chunk_id) = 1
+), g AS (
+  SELECT _id, game, {_doc_key("json_extract_string(game, '$.name')")} AS k FROM games
+), s AS ({SERIES_ROWS_CLEAN_SQL}), r AS ({REVIEW_ROWS_CLEAN_SQL})"""
+
+
+def _json_len(field: str) -> str:
+    return (f"CAST(coalesce(CASE WHEN json_type(game, '$.{field}') = 'ARRAY' "
+            f"THEN json_array_length(game, '$.{field}') END, 0) AS INTEGER)")
+
+
+DOCUMENT_ARRAY_SIZES_SQL = f"""
+WITH {_GAMES_ONE}
+SELECT _id, {_json_len('developers')}, {_json_len('publishers')}, {_json_len('genres')}, {_json_len('categories')},
+  {_json_len('supported_languages')}, {_json_len('full_audio_languages')},
+  CAST(CASE json_type(game, '$.tags') WHEN 'OBJECT' THEN len(json_keys(game, '$.tags'))
+       WHEN 'ARRAY' THEN json_array_length(game, '$.tags') ELSE 0 END AS INTEGER),
+  CAST((SELECT count(*) FROM s WHERE s.name_normalized = g.k AND g.k <> '') AS INTEGER),
+  CAST((SELECT count(*) FROM r WHERE r.name_normalized = g.k AND g.k <> '') AS INTEGER)
+FROM g
+"""
+
+EMBED_COVERAGE_SQL = f"""
+SELECT count(*), count(*) FILTER (timeline > 0), count(*) FILTER (reviews > 0)
+FROM ({DOCUMENT_ARRAY_SIZES_SQL}) AS t(_id, d, p, ge, c, su, fa, ta, timeline, reviews)
+"""
+
+ELEMENT_AGGREGATES_SQL = f"""
+WITH {_GAMES_ONE}, priced AS (
+  SELECT _id, game, coalesce({_sdbl("json_extract_string(game, '$.price')")}, 0.0) AS price FROM g
+), elems AS (
+  SELECT DISTINCT 'genre' AS kind, unnest({_json_list('genres')}) AS element, _id, price FROM priced
+  UNION SELECT DISTINCT 'developer', unnest({_json_list('developers')}), _id, price FROM priced
+  UNION SELECT DISTINCT 'tag', unnest(CASE json_type(game, '$.tags')
+      WHEN 'OBJECT' THEN json_keys(game, '$.tags')
+      WHEN 'ARRAY' THEN CAST(json_extract_string(game, '$.tags[*]') AS VARCHAR[])
+      ELSE []::VARCHAR[] END), _id, price FROM priced
+)
+SELECT kind, element, count(*) AS games, avg(price) AS avg_price FROM elems
+WHERE element IS NOT NULL GROUP BY kind, element
+"""
+
+DOCUMENT_RULE_VIOLATIONS_SQL = f"""
+WITH {_GAMES_ONE}, f AS (
+  SELECT _id, k, json_extract_string(game, '$.name') AS name,
+    {_json_int_or_zero('required_age')} AS required_age,
+    coalesce({_sdbl("json_extract_string(game, '$.price')")}, 0.0) AS price_usd,
+    coalesce({_sint("json_extract_string(game, '$.discount')", 'INTEGER')}, 0) AS discount_pct,
+    {_json_positive('metacritic_score')} AS meta_score, {_json_positive('user_score')} AS user_score
+  FROM g
+), v AS (
+  SELECT CAST(_id AS VARCHAR) AS doc_id, unnest([
+    CASE WHEN name IS NULL OR length(name) > 500 THEN 'name' END,
+    CASE WHEN required_age NOT BETWEEN 0 AND 21 THEN 'required_age' END,
+    CASE WHEN price_usd < 0 THEN 'price_usd' END,
+    CASE WHEN discount_pct NOT BETWEEN 0 AND 100 THEN 'discount_pct' END,
+    CASE WHEN meta_score > 100 OR user_score > 100 THEN 'steam_scores' END,
+    CASE WHEN EXISTS (SELECT 1 FROM s WHERE s.name_normalized = f.k AND f.k <> ''
+                      AND (s.year IS NULL OR s.month IS NULL OR s.year NOT BETWEEN 2000 AND 2100
+                           OR s.month NOT BETWEEN 1 AND 12)) THEN 'twitch_timeline' END,
+    CASE WHEN EXISTS (SELECT 1 FROM r WHERE r.name_normalized = f.k AND f.k <> ''
+                      AND r.user_review NOT BETWEEN 0 AND 10) THEN 'metacritic' END
+  ]) AS rule FROM f
+), p AS ({PERIOD_DOCUMENTS_SQL})
+SELECT 'games', doc_id, rule FROM v WHERE rule IS NOT NULL
+UNION ALL
+SELECT 'twitch_global', concat(_id.year, '-', _id.month), '_id' FROM p
+WHERE _id.year NOT BETWEEN 2000 AND 2100 OR _id.month NOT BETWEEN 1 AND 12
+"""

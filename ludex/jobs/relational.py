@@ -259,3 +259,51 @@ FROM (
   FROM catalog_rows WHERE trim(tags) <> ''
 ) WHERE pos <= 100
 """
+
+# List items (first 100 comma pieces, trimmed, non-empty) and dimension names; names equal
+# ignoring case and accents are one item, named by the binary-smallest spelling.
+LIST_ITEMS_CTE = """
+items AS (
+  SELECT kind, trim(piece) AS item, app_id FROM (
+    SELECT kind, app_id, unnest(string_split(txt, ',')[1:100]) AS piece FROM (
+      SELECT 'developer' AS kind, app_id, developers AS txt FROM catalog_rows
+      UNION ALL SELECT 'publisher', app_id, publishers FROM catalog_rows
+      UNION ALL SELECT 'genre', app_id, genres FROM catalog_rows
+      UNION ALL SELECT 'category', app_id, categories FROM catalog_rows
+      UNION ALL SELECT 'tag', app_id, tags FROM catalog_rows
+    ) WHERE txt IS NOT NULL
+  ) WHERE trim(piece) <> ''
+), dims AS (
+  SELECT kind, lower(strip_accents(item)) AS k, min(item COLLATE "C") AS name FROM items GROUP BY kind, k
+)"""
+
+
+LIST_BRIDGES_SQL = f"""
+WITH {LIST_ITEMS_CTE}
+SELECT DISTINCT i.kind, CAST(i.app_id AS BIGINT) AS app_id, d.name
+FROM items i JOIN dims d ON d.kind = i.kind AND d.k = lower(strip_accents(i.item))
+WHERE regexp_full_match(i.app_id, '[0-9]+')
+"""
+
+LANGUAGE_ITEMS_CTE = """
+langs AS (
+  SELECT role, app_id, trim(piece) AS item FROM (
+    SELECT role, app_id, unnest(string_split(regexp_replace(txt, '[\\[\\]''"]', '', 'g'), ',')[1:100]) AS piece
+    FROM (
+      SELECT 'supported' AS role, app_id, supported_languages AS txt FROM catalog_rows
+      UNION ALL SELECT 'full_audio', app_id, full_audio_languages FROM catalog_rows
+    ) WHERE trim(txt) <> '' AND txt <> '[]'
+  ) WHERE trim(piece) <> ''
+), ldim AS (
+  SELECT lower(strip_accents(item)) AS k, min(item COLLATE "C") AS name FROM langs GROUP BY k
+)"""
+
+
+GAME_LANGUAGE_ROLES_SQL = f"""
+WITH {LANGUAGE_ITEMS_CTE}
+SELECT DISTINCT CAST(l.app_id AS BIGINT) AS app_id, d.name AS language, l.role
+FROM langs l JOIN ldim d ON d.k = lower(strip_accents(l.item))
+WHERE regexp_full_match(l.app_id, '[0-9]+')
+"""
+
+

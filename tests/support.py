@@ -52,11 +52,27 @@ def rows_of_duck(con, sql):
     return [tuple(canon(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(x, y):
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+    return x == y
+
+
 def assert_same_rows(spark_rows, duck_rows, label=""):
-    key = lambda r: repr(r)
+    key = lambda r: repr(_coarse(r))
     a = sorted(spark_rows, key=key)
     b = sorted(duck_rows, key=key)
-    if a != b:
+    if not (len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))):
         sa, sb = set(a), set(b)
         only_a = [r for r in a if r not in sb][:5]
         only_b = [r for r in b if r not in sa][:5]

@@ -16,6 +16,9 @@ CASES = [
     ("games_with_language_role", jobs.games_with_language_role, jobs.GAMES_WITH_LANGUAGE_ROLE_SQL),
     ("document_scalar_fields", jobs.document_scalar_fields, jobs.DOCUMENT_SCALAR_FIELDS_SQL),
     ("document_list_fields", jobs.document_list_fields, jobs.DOCUMENT_LIST_FIELDS_SQL),
+    ("document_array_sizes", jobs.document_array_sizes, jobs.DOCUMENT_ARRAY_SIZES_SQL),
+    ("embed_coverage", jobs.embed_coverage, jobs.EMBED_COVERAGE_SQL),
+    ("element_aggregates", jobs.element_aggregates, jobs.ELEMENT_AGGREGATES_SQL),
 ]
 
 
@@ -26,3 +29,11 @@ def test_matches_sql(spark, request, which, name, job, sql):
     got = rows_of_spark(job(spark, folder))
     want = rows_of_duck(duck(folder), sql)
     assert_same_rows(got, want, name)
+
+
+@pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
+def test_document_rule_violations(spark, request, which):
+    from ludex.jobs import quality
+    folder = request.getfixturevalue(which)
+    got = rows_of_spark(quality.document_rule_violations(spark, folder))
+    assert_same_rows(got, rows_of_duck(duck(folder), jobs.DOCUMENT_RULE_VIOLATIONS_SQL), "document_rule_violations")
