@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludex.functions.lists import empty_strings, json_array, json_length, keys_or_array
+from ludex.functions.lists import json_array, json_length, keys_or_array
 from ludex.functions.numbers import parse_review_score, strict_double, strict_int
 from ludex.functions.text import all_digits, strip, stripped_or_null, title_key
 from ludex.operators.common import first_per_key

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludex.functions.dates import HUB_DATE_FORMATS, REVIEW_DATE_FORMATS, parse_date
-from ludex.functions.lists import split_list, strip_brackets
+from ludex.functions.lists import strip_brackets
 from ludex.functions.numbers import leading_decimal, leading_int, score_or_null, strict_int
 from ludex.functions.text import all_digits, blank_to_null, is_blank, relational_title_key
 from ludex.operators.common import broadcast_if_small, first_per_key

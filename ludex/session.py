@@ -8,7 +8,6 @@ persist intermediate results write them.
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -66,11 +65,6 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "ludex", *parts])
 
 
-def fresh_path(spark: SparkSession, *parts: str) -> str:
-    """A new, unique path inside the shared folder (one per call)."""
-    return work_path(spark, *parts, uuid.uuid4().hex)
-
-
 def output_dir(spark: SparkSession, job: str, source_dir: str) -> str:
     """A stable output folder for ``job`` over ``source_dir`` in the shared work folder.
 
