@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.functions.text import title_key
+from ludex.jobs import documents as _doc_sql
 from ludex.jobs.relational import GAME_HUB_SQL, LIST_BRIDGES_SQL, REVIEW_FACT_SQL, SERIES_FACT_SQL, rel_key
 from ludex.operators import analytics as an
+from ludex.operators import documents as doc
+from ludex.operators.common import broadcast_if_small, first_per_key
 from ludex.operators import profile as prof
 from ludex.operators import relational as rel
 from ludex.session import apply_settings, checkpoint_root
@@ -276,3 +279,64 @@ SELECT b.name AS developer, count(DISTINCT b.app_id) AS games, count(*) FILTER (
   avg(price_usd::DOUBLE) AS avg_price
 FROM b JOIN per ON per.app_id = b.app_id GROUP BY b.name
 """
+
+
+def monthly_share_from_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each month's hours per catalogue JSON game, computed on the document model.
+
+    Games are the keyed JSON games (lowest chunk per _id); their monthly rows are
+    the series rows of their title key (document rule), a repeated month keeping
+    its lowest row_no; totals are the period documents. One row per
+    (_id, year, month) whose month has a totals document; share is null when the
+    month's total is 0.
+    """
+    apply_settings(spark)
+    src = Sources(spark, source_dir)
+    games = doc.games_one_per_id(doc.keyed_games(src.catalog_objects)).select("_id", "name_normalized")
+    rows = doc.clean_series_rows(src.stream_months).where(
+        (F.col("name_normalized") != "") & F.col("year").isNotNull() & F.col("month").isNotNull())
+    monthly = first_per_key(rows, ["name_normalized", "year", "month"], ["row_no"]).select(
+        "name_normalized", "year", "month", "hours_watched")
+    periods = broadcast_if_small(doc.build_period_documents(src.stream_totals).select(
+        F.col("_id.year").alias("year"), F.col("_id.month").alias("month"), "total_hours_watched"))
+    per_key = monthly.join(periods, ["year", "month"])
+    return games.join(per_key, "name_normalized").select(
+        "_id", "year", "month", "hours_watched", "total_hours_watched",
+        F.try_divide(F.col("hours_watched").cast("double"), F.col("total_hours_watched").cast("double"))
+        .alias("share"))
+
+
+def platform_review_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per canonical review platform: reviews, distinct titles, mean critic and user scores."""
+    src = Sources(spark, source_dir)
+    reviews = doc.clean_review_rows(src.critic_reviews)
+    platforms = an.unify_platforms(src.critic_reviews, src.platform_aliases).select("row_no", "platform")
+    joined = reviews.drop("platform").join(platforms, "row_no")
+    return joined.groupBy("platform").agg(
+        F.count("*").alias("reviews"),
+        F.count_distinct(F.when(F.col("name_normalized") != "", F.col("name_normalized"))).alias("titles"),
+        F.avg("meta_score").alias("avg_meta_score"),
+        F.avg("user_review").alias("avg_user_review"))
+
+
+MONTHLY_SHARE_FROM_DOCUMENTS_SQL = f"""
+WITH {{games}}, m AS (
+  SELECT name_normalized, year, month, hours_watched FROM ({{series}})
+  WHERE name_normalized <> '' AND year IS NOT NULL AND month IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY name_normalized, year, month ORDER BY row_no) = 1
+), p AS (SELECT _id.year AS year, _id.month AS month, total_hours_watched FROM ({{periods}}))
+SELECT g._id, m.year, m.month, m.hours_watched, p.total_hours_watched,
+  CASE WHEN p.total_hours_watched = 0 THEN NULL ELSE m.hours_watched::DOUBLE / p.total_hours_watched END
+FROM games g JOIN m ON m.name_normalized = g.k JOIN p ON p.year = m.year AND p.month = m.month
+"""
+
+PLATFORM_REVIEW_SUMMARY_SQL = """
+WITH r AS ({reviews}), u AS ({unify})
+SELECT u.platform, count(*), count(DISTINCT nullif(r.name_normalized, '')), avg(r.meta_score), avg(r.user_review)
+FROM r JOIN u ON u.row_no = r.row_no GROUP BY u.platform
+"""
+
+MONTHLY_SHARE_FROM_DOCUMENTS_SQL = MONTHLY_SHARE_FROM_DOCUMENTS_SQL.format(
+    games=_doc_sql.GAMES_BY_ID_CTE, series=_doc_sql.SERIES_ROWS_CLEAN_SQL, periods=_doc_sql.PERIOD_DOCUMENTS_SQL)
+PLATFORM_REVIEW_SUMMARY_SQL = PLATFORM_REVIEW_SUMMARY_SQL.format(
+    reviews=_doc_sql.REVIEW_ROWS_CLEAN_SQL, unify=PLATFORM_UNIFICATION_SQL)

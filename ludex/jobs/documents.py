@@ -401,3 +401,10 @@ UNION ALL
 SELECT 'twitch_global', concat(_id.year, '-', _id.month), '_id' FROM p
 WHERE _id.year NOT BETWEEN 2000 AND 2100 OR _id.month NOT BETWEEN 1 AND 12
 """
+
+# Keyed JSON games, one per _id (lowest chunk), with their document title key ``k``.
+GAMES_BY_ID_CTE = f"""
+{_KEYED}, games AS (
+  SELECT _id, {_doc_key("json_extract_string(game, '$.name')")} AS k FROM keyed
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY chunk_id) = 1
+)"""
