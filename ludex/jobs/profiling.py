@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ludex.operators import profile as prof
 from ludex.operators.common import union_all
-from ludex.sources.staged import Sources
+from ludex.sources.staged import CATALOG_COLUMNS, REVIEW_COLUMNS, SERIES_COLUMNS, TOTALS_COLUMNS, Sources
 
 STAGED_SOURCES = ("catalog_rows", "stream_months", "stream_totals", "critic_reviews")
 
@@ -171,3 +171,27 @@ SOURCE_FILE_STATS_SQL = """
 SELECT file_name, sum(octet_length(line) + 1) AS bytes, count(*) - 1 AS data_lines
 FROM raw_lines GROUP BY file_name
 """
+
+
+def _column_profile_sql(table: str, columns: tuple[str, ...]) -> str:
+    parts = []
+    for i, col in enumerate(columns):
+        parts.append(f"""SELECT '{table}' AS table_name, '{col}' AS column_name, {i + 1} AS position,
+  'string' AS data_type, count(*) FILTER (coalesce({col}, '') = '') AS missing,
+  arg_min({col}, row_no) FILTER (coalesce({col}, '') <> '') AS s FROM {table}""")
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = f"""
+SELECT table_name, column_name, position, data_type, missing,
+  CASE WHEN length(s) > 60 THEN left(s, 57) || '...' ELSE s END AS sample
+FROM (
+{_column_profile_sql('catalog_rows', CATALOG_COLUMNS)}
+UNION ALL
+{_column_profile_sql('stream_months', SERIES_COLUMNS)}
+UNION ALL
+{_column_profile_sql('stream_totals', TOTALS_COLUMNS)}
+UNION ALL
+{_column_profile_sql('critic_reviews', REVIEW_COLUMNS)}
+)
+"""

@@ -108,3 +108,21 @@ def prototype_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sample title: first common title key in all three sources and its first catalogue row."""
     src = Sources(spark, source_dir)
     return first_common_title(src.catalog_rows, src.stream_months, src.critic_reviews)
+
+
+def _rel_key(c: str) -> str:
+    return f"trim(regexp_replace(lower({c}), '[^a-z0-9]+', ' ', 'g'))"
+
+
+PROTOTYPE_SAMPLE_SQL = f"""
+WITH c AS (
+  SELECT row_no, CAST(app_id AS BIGINT) AS app_id, name, {_rel_key('name')} AS k FROM catalog_rows
+  WHERE regexp_full_match(app_id, '[0-9]+') AND try_cast(app_id AS BIGINT) IS NOT NULL
+), first_key AS (
+  SELECT min(k COLLATE "C") AS k FROM c
+  WHERE k <> '' AND k IN (SELECT {_rel_key('game')} FROM stream_months)
+    AND k IN (SELECT {_rel_key('name')} FROM critic_reviews)
+)
+SELECT c.k, c.app_id, c.name FROM c JOIN first_key f ON c.k = f.k
+QUALIFY row_number() OVER (ORDER BY c.row_no) = 1
+"""
