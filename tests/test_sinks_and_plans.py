@@ -8,6 +8,8 @@ import tempfile
 import pytest
 
 from ludex.jobs import analytics, documents, relational
+from ludex.operators.relational import build_hub
+from ludex.sources.staged import Sources
 from ludex.sources.tables import VersionedTable, merge_replace
 
 
@@ -58,8 +60,12 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, medium_dir, job
         assert banned not in text, banned
 
 
+def hub_plan(spark, folder):
+    return build_hub(Sources(spark, folder).catalog_rows)
+
+
 def test_dedupe_inserts_a_partial_group_limit(spark, medium_dir):
-    assert "WindowGroupLimit" in plan_text(relational.game_hub(spark, medium_dir))
+    assert "WindowGroupLimit" in plan_text(hub_plan(spark, medium_dir))
 
 
 def test_scan_reads_only_needed_columns(spark, medium_dir):
@@ -71,5 +77,5 @@ def test_scan_reads_only_needed_columns(spark, medium_dir):
 def test_filters_reach_the_scan(spark, medium_dir):
     text = plan_text(documents.review_resolution_pc(spark, medium_dir))
     assert any("PushedFilters" in line and "StringContains(platform,PC)" in line for line in text.splitlines())
-    text = plan_text(relational.game_hub(spark, medium_dir))
+    text = plan_text(hub_plan(spark, medium_dir))
     assert any("PushedFilters" in line and "IsNotNull(app_id)" in line for line in text.splitlines())
