@@ -97,7 +97,7 @@ def approx_distinct_title_keys(spark: SparkSession, source_dir: str) -> DataFram
     """HyperLogLog estimates of distinct raw titles and title keys per source."""
     src = Sources(spark, source_dir)
     sources = prof.title_sources(src.catalog_rows, src.stream_months, src.critic_reviews)
-    return prof.distinct_title_counts(sources, approximate=True, rsd=0.01)
+    return prof.distinct_title_counts(sources, approximate=True, rsd=0.005)
 
 
 def developer_collaboration_components(spark: SparkSession, source_dir: str) -> DataFrame:
