@@ -47,3 +47,40 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# A key is hot when it holds at least this share of a table's rows.
+HOT_KEY_SHARE = 0.01
+# At most this many hot keys are split out (a share of 1% allows at most 100 anyway).
+MAX_HOT_KEYS = 1_000
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Key values holding at least ``share`` of the rows of ``df`` (a bounded list).
+
+    One partially aggregated count per key; only keys above the share reach the
+    driver, and there can be at most ``1 / share`` of them.
+    """
+    total = df.count()
+    if total == 0:
+        return []
+    threshold = max(2, int(total * share))
+    counts = df.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") >= threshold)
+    return [r[0] for r in counts.select(key).limit(MAX_HOT_KEYS).collect() if r[0] is not None]
+
+
+def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, hot: list,
+                            how: str = "inner") -> DataFrame:
+    """Join on ``key`` with the rows of hot keys joined map-side and the rest by shuffle.
+
+    ``big`` holds the skewed key values. The rows of ``small`` for the hot keys
+    are broadcast (after a size check), so the hot rows of ``big`` never meet in
+    one shuffle partition; every other key joins as usual. The result equals
+    ``big.join(small, key, how)`` for inner and left joins.
+    """
+    if not hot:
+        return big.join(small, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_part = big.where(is_hot).join(broadcast_if_small(small.where(is_hot)), key, how)
+    rest = big.where(~is_hot | F.col(key).isNull()).join(small.where(~is_hot), key, how)
+    return hot_part.unionByName(rest)

@@ -18,7 +18,7 @@ from ludex.functions.dates import HUB_DATE_FORMATS, REVIEW_DATE_FORMATS, parse_d
 from ludex.functions.lists import strip_brackets
 from ludex.functions.numbers import leading_decimal, leading_int, score_or_null, strict_int
 from ludex.functions.text import all_digits, blank_to_null, is_blank, relational_title_key
-from ludex.operators.common import broadcast_if_small, first_per_key
+from ludex.operators.common import broadcast_if_small, first_per_key, join_splitting_hot_keys
 from ludex.sources.staged import LANGUAGE_FIELDS, LIST_KINDS
 
 # Names compare ignoring case and accents, as the model's unique name columns do.
@@ -196,15 +196,19 @@ def matchable_series(series: DataFrame, totals_table: DataFrame) -> DataFrame:
     return typed.join(period_keys(totals_table), ["year", "month"], "left_semi")
 
 
-def build_series_fact(series: DataFrame, hub: DataFrame, totals_table: DataFrame) -> DataFrame:
+def build_series_fact(series: DataFrame, hub: DataFrame, totals_table: DataFrame,
+                      hot_title_keys: list | None = None) -> DataFrame:
     """``twitch_month``: one row per (app_id, year, month), lowest matched row_no winning.
 
     Rows are reduced per (title key, year, month) before the title join: every
     game with a key receives exactly that key's rows, so the winner is the same
-    and the join emits only rows that are kept.
+    and the join emits only rows that are kept. ``hot_title_keys`` (keys shared
+    by many games, such as a placeholder title) join map-side against a
+    broadcast of their few series rows instead of meeting in one partition.
     """
     winners = first_per_key(matchable_series(series, totals_table), ["title_key", "year", "month"], ["row_no"])
-    return winners.join(hub_title_keys(hub), "title_key").select(*SERIES_FACT_COLUMNS)
+    joined = join_splitting_hot_keys(hub_title_keys(hub), winners, "title_key", hot_title_keys or [])
+    return joined.select(*SERIES_FACT_COLUMNS)
 
 
 def series_fact_dropped(series: DataFrame, hub: DataFrame, totals_table: DataFrame) -> DataFrame:
@@ -241,11 +245,12 @@ def typed_reviews_for_fact(reviews: DataFrame) -> DataFrame:
     )
 
 
-def build_review_fact(reviews: DataFrame, hub: DataFrame) -> DataFrame:
+def build_review_fact(reviews: DataFrame, hub: DataFrame, hot_title_keys: list | None = None) -> DataFrame:
     """``metacritic_entry``: one row per (app_id, trimmed platform), lowest row_no winning."""
     typed = typed_reviews_for_fact(reviews).where(F.col("title_key") != "")
     winners = first_per_key(typed, ["title_key", "platform"], ["row_no"])
-    return winners.join(hub_title_keys(hub), "title_key").select(*REVIEW_FACT_COLUMNS)
+    joined = join_splitting_hot_keys(hub_title_keys(hub), winners, "title_key", hot_title_keys or [])
+    return joined.select(*REVIEW_FACT_COLUMNS)
 
 
 def review_fact_dropped(reviews: DataFrame, hub: DataFrame) -> DataFrame:

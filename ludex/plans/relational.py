@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ludex.functions.text import all_digits
 from ludex.operators import relational as rel
+from ludex.operators.common import hot_keys
 from ludex.session import apply_settings
 from ludex.sources.tables import write_tables
 
@@ -53,13 +54,16 @@ def relational_model_load(spark: SparkSession, catalog: DataFrame, series: DataF
     hub, items, languages = w1[path("game")], w1[path("_list_items")], w1[path("_language_dimension")]
     totals_table = w1[path("twitch_global_month")]
 
-    # Wave 2: dimensions and facts over the written hub, items and totals.
+    # Wave 2: dimensions and facts over the written hub, items and totals. Title keys
+    # shared by many games are split out of the title joins (a cheap count on the
+    # written hub) so that they never gather in one partition.
+    hot = hot_keys(rel.hub_title_keys(hub), "title_key")
     w2 = write_tables({
         path("_list_dimensions"): rel.dimension_from_items(items, ["kind"]),
         path("language"): languages.select(F.col("id").alias("language_id"), F.col("name").alias("language_name")),
         path("game_language"): rel.build_language_roles(catalog, languages).select("app_id", "language_id", "role"),
-        path("twitch_month"): rel.build_series_fact(series, hub, totals_table),
-        path("metacritic_entry"): rel.build_review_fact(reviews, hub),
+        path("twitch_month"): rel.build_series_fact(series, hub, totals_table, hot),
+        path("metacritic_entry"): rel.build_review_fact(reviews, hub, hot),
         path("_report/twitch_month_dropped"): rel.series_fact_dropped(series, hub, totals_table),
         path("_report/metacritic_entry_dropped"): rel.review_fact_dropped(reviews, hub),
     })

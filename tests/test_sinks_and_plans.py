@@ -79,3 +79,21 @@ def test_filters_reach_the_scan(spark, medium_dir):
     assert any("PushedFilters" in line and "StringContains(platform,PC)" in line for line in text.splitlines())
     text = plan_text(hub_plan(spark, medium_dir))
     assert any("PushedFilters" in line and "IsNotNull(app_id)" in line for line in text.splitlines())
+
+
+@pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
+def test_hot_key_split_gives_the_same_facts(spark, request, which):
+    from ludex.operators import relational as rel
+    from ludex.operators.common import hot_keys
+    from tests.support import assert_same_rows, rows_of_spark
+    folder = request.getfixturevalue(which)
+    src = Sources(spark, folder)
+    hub = rel.build_hub(src.catalog_rows)
+    totals = rel.build_period_totals(src.stream_totals)
+    hot = hot_keys(rel.hub_title_keys(hub), "title_key")
+    assert hot  # the placeholder title is shared by many games
+    assert_same_rows(rows_of_spark(rel.build_series_fact(src.stream_months, hub, totals, hot)),
+                     rows_of_spark(rel.build_series_fact(src.stream_months, hub, totals)), "series fact")
+    assert_same_rows(rows_of_spark(rel.build_review_fact(src.critic_reviews, hub, hot)),
+                     rows_of_spark(rel.build_review_fact(src.critic_reviews, hub)), "review fact")
+    assert "BroadcastHashJoin" in plan_text(rel.build_series_fact(src.stream_months, hub, totals, hot))
