@@ -77,18 +77,7 @@ def document_model_load(spark: SparkSession, objects: DataFrame, series: DataFra
     docs = overwrite_table(doc.build_games_documents(games, pre["series"], pre["reviews"]), f"{out_dir}/_games_batch")
     periods = pre["totals"]
 
-    flat = docs.select("_id", "name", F.col("required_age"), "price_usd", "discount_pct",
-                       F.col("steam_scores.meta_score").alias("meta_score"),
-                       F.col("steam_scores.user_score").alias("user_score"), "twitch_timeline", "metacritic")
-    violations = overwrite_table(q.document_rule_violations(flat, periods), f"{out_dir}/violations")
-
-    games_table = VersionedTable(spark, f"{out_dir}/games")
-    games_table.upsert(docs, ["_id"])
-    refused = violations.where(F.col("collection") == "twitch_global").limit(1).count() > 0
-    totals_written = 0
-    if not refused:
-        VersionedTable(spark, f"{out_dir}/twitch_global").upsert(periods, ["_id"])
-        totals_written = periods.count()
+    violations, totals_written = validate_and_upsert(spark, docs, periods, out_dir)
     g = docs.agg(F.count("*").alias("documents"),
                  F.count_if(F.size("twitch_timeline") > 0).alias("with_timeline"),
                  F.count_if(F.size("metacritic") > 0).alias("with_reviews"))
@@ -97,3 +86,23 @@ def document_model_load(spark: SparkSession, objects: DataFrame, series: DataFra
                               F.lit(0).cast("bigint").alias("with_reviews"))
     return g.select(F.lit("games").alias("collection"), "*").unionByName(
         t.select(F.lit("twitch_global").alias("collection"), "*"))
+
+
+def validate_and_upsert(spark: SparkSession, docs: DataFrame, periods: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
+    """Validate both document sets, write the report, and upsert what may be written.
+
+    Games documents are kept whatever they break (the report lists them); a
+    single totals violation refuses the whole totals write, so that table stays
+    as it was. Returns the written report and the number of totals documents written.
+    """
+    flat = docs.select("_id", "name", "required_age", "price_usd", "discount_pct",
+                       F.col("steam_scores.meta_score").alias("meta_score"),
+                       F.col("steam_scores.user_score").alias("user_score"), "twitch_timeline", "metacritic")
+    violations = overwrite_table(q.document_rule_violations(flat, periods), f"{out_dir}/violations")
+    VersionedTable(spark, f"{out_dir}/games").upsert(docs, ["_id"])
+    refused = violations.where(F.col("collection") == "twitch_global").limit(1).count() > 0
+    totals_written = 0
+    if not refused:
+        VersionedTable(spark, f"{out_dir}/twitch_global").upsert(periods, ["_id"])
+        totals_written = periods.count()
+    return violations, totals_written
