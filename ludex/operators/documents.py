@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ludex.functions.lists import json_array, json_length, keys_or_array
 from ludex.functions.numbers import parse_review_score, strict_double, strict_int
 from ludex.functions.text import all_digits, strip, stripped_or_null, title_key
-from ludex.operators.common import first_per_key
+from ludex.operators.common import first_per_key, join_splitting_hot_keys
 
 # Every field a catalogue JSON game may carry that the document builder reads.
 # All are read as text first: nested arrays and objects arrive as JSON text and
@@ -231,17 +231,22 @@ def empty_array_like(col: str, df: DataFrame) -> Column:
     return F.coalesce(F.col(col), F.array().cast(df.schema[col].dataType))
 
 
-def embed(games: DataFrame, children: DataFrame, name: str) -> DataFrame:
-    """Left-nest a per-key child array into the games; no match gives ``[]``."""
-    joined = games.join(children, "name_normalized", "left")
+def embed(games: DataFrame, children: DataFrame, name: str, hot_title_keys: list | None = None) -> DataFrame:
+    """Left-nest a per-key child array into the games; no match gives ``[]``.
+
+    ``hot_title_keys`` (keys shared by many games) join map-side against a
+    broadcast of their arrays instead of meeting in one partition.
+    """
+    joined = join_splitting_hot_keys(games, children, "name_normalized", hot_title_keys or [], how="left")
     return joined.withColumn(name, empty_array_like(name, joined))
 
 
-def build_games_documents(games: DataFrame, series_clean: DataFrame, reviews_clean: DataFrame) -> DataFrame:
+def build_games_documents(games: DataFrame, series_clean: DataFrame, reviews_clean: DataFrame,
+                          hot_title_keys: list | None = None) -> DataFrame:
     """One nested document per game (input: one keyed game per _id)."""
     g, flags = F.col("g"), F.col("flags")
-    with_children = embed(embed(games, timeline_by_key(series_clean), "twitch_timeline"),
-                          reviews_by_key(reviews_clean), "metacritic")
+    with_children = embed(embed(games, timeline_by_key(series_clean), "twitch_timeline", hot_title_keys),
+                          reviews_by_key(reviews_clean), "metacritic", hot_title_keys)
     sc = {k: v.alias(k) for k, v in scalar_field_map(g).items()}
     lists = {k: v.alias(k) for k, v in list_field_map(g).items()}
     windows, mac, linux = platform_flags(g, flags)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ludex.operators import documents as doc
 from ludex.operators import quality as q
+from ludex.operators.common import hot_keys
 from ludex.session import apply_settings
 from ludex.sources.tables import VersionedTable, overwrite_table, write_jsonl
 
@@ -72,9 +73,16 @@ def document_model_load(spark: SparkSession, objects: DataFrame, series: DataFra
     """Preprocess, build, validate and upsert both document tables; return document counts."""
     document_preprocess(spark, objects, series, totals, reviews, f"{out_dir}/preprocessed").collect()
     pre = read_preprocessed(spark, f"{out_dir}/preprocessed")
-    # One document per distinct integer key: the occurrence from the lowest chunk.
-    games = doc.games_one_per_id(doc.keyed_games(objects))
-    docs = overwrite_table(doc.build_games_documents(games, pre["series"], pre["reviews"]), f"{out_dir}/_games_batch")
+    # One document per distinct integer key: the occurrence from the lowest chunk. The keyed
+    # games are written once, so the JSON is parsed once and title keys shared by many games
+    # can be counted cheaply and split out of the embedding joins.
+    keyed = overwrite_table(doc.games_one_per_id(doc.keyed_games(objects)).select("chunk_id", "_id", "name",
+                                                                                 "name_normalized", "game"),
+                            f"{out_dir}/_keyed_games")
+    hot = hot_keys(keyed.where(F.col("name_normalized") != ""), "name_normalized")
+    games = doc.with_game_fields(keyed)
+    docs = overwrite_table(doc.build_games_documents(games, pre["series"], pre["reviews"], hot),
+                           f"{out_dir}/_games_batch")
     periods = pre["totals"]
 
     violations, totals_written = validate_and_upsert(spark, docs, periods, out_dir)

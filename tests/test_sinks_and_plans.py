@@ -97,3 +97,16 @@ def test_hot_key_split_gives_the_same_facts(spark, request, which):
     assert_same_rows(rows_of_spark(rel.build_review_fact(src.critic_reviews, hub, hot)),
                      rows_of_spark(rel.build_review_fact(src.critic_reviews, hub)), "review fact")
     assert "BroadcastHashJoin" in plan_text(rel.build_series_fact(src.stream_months, hub, totals, hot))
+
+
+def test_hot_key_split_gives_the_same_documents(spark, medium_dir):
+    from ludex.operators import documents as doc
+    from ludex.operators.common import hot_keys
+    from tests.support import assert_same_rows, rows_of_spark
+    src = Sources(spark, medium_dir)
+    games = doc.games_one_per_id(doc.keyed_games(src.catalog_objects))
+    hot = hot_keys(games.where("name_normalized <> ''"), "name_normalized")
+    series, reviews = doc.clean_series_rows(src.stream_months), doc.clean_review_rows(src.critic_reviews)
+    split = doc.build_games_documents(games, series, reviews, hot)
+    plain = doc.build_games_documents(games, series, reviews)
+    assert_same_rows(rows_of_spark(split), rows_of_spark(plain), "games documents")
