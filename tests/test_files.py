@@ -77,3 +77,12 @@ def test_keyed_json_files(spark, medium_dir):
     got = sorted(r["_id"] for r in files.read_keyed_json(spark, out).collect())
     want = sorted(r["_id"] for r in documents.keyed_json_games(spark, medium_dir).collect())
     assert got == want
+
+
+def test_inferred_csv_reader(spark, medium_dir):
+    paths = write_files(medium_dir)
+    totals = [p for n, p in paths.items() if n.endswith("Twitch_global_data.csv")][0]
+    df = files.read_csv_inferred(spark, totals)
+    assert df.columns[:2] == ["year", "Month"]
+    assert all(c == c.strip() for c in df.columns)
+    assert df.count() == sum(1 for _ in open(totals, "rb")) - 1
