@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ludex.functions.text import all_digits
 from ludex.operators import relational as rel
-from ludex.operators.common import union_all
+from ludex.operators.common import hot_keys, union_all
 from ludex.session import apply_settings, output_dir
 from ludex.sources.staged import LIST_KINDS, Sources
 from ludex.sources.tables import write_tables
@@ -52,10 +52,14 @@ def series_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     totals, repeated month) with the reason.
     """
     src = Sources(spark, source_dir)
-    hub = rel.build_hub(src.catalog_rows)
-    totals = rel.build_period_totals(src.stream_totals)
     out = output_dir(spark, "series_fact", source_dir)
-    written = write_tables({f"{out}/twitch_month": rel.build_series_fact(src.stream_months, hub, totals),
+    # The hub and totals are written once: both outputs read them, and title keys shared
+    # by many games are counted on the written hub and joined map-side.
+    static = write_tables({f"{out}/game": rel.build_hub(src.catalog_rows),
+                           f"{out}/twitch_global_month": rel.build_period_totals(src.stream_totals)})
+    hub, totals = static[f"{out}/game"], static[f"{out}/twitch_global_month"]
+    hot = hot_keys(rel.hub_title_keys(hub), "title_key")
+    written = write_tables({f"{out}/twitch_month": rel.build_series_fact(src.stream_months, hub, totals, hot),
                             f"{out}/dropped": rel.series_fact_dropped(src.stream_months, hub, totals)})
     return written[f"{out}/twitch_month"]
 
