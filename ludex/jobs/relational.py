@@ -65,9 +65,18 @@ def series_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Critic reviews attached to hub games by title, one row per game and platform."""
+    """Critic reviews attached to hub games by title, one row per game and platform.
+
+    The hub is written once; title keys shared by many games are counted on it and
+    joined map-side. Review rows left out are written with the reason.
+    """
     src = Sources(spark, source_dir)
-    return rel.build_review_fact(src.critic_reviews, rel.build_hub(src.catalog_rows))
+    out = output_dir(spark, "review_fact", source_dir)
+    hub = write_tables({f"{out}/game": rel.build_hub(src.catalog_rows)})[f"{out}/game"]
+    hot = hot_keys(rel.hub_title_keys(hub), "title_key")
+    written = write_tables({f"{out}/metacritic_entry": rel.build_review_fact(src.critic_reviews, hub, hot),
+                            f"{out}/dropped": rel.review_fact_dropped(src.critic_reviews, hub)})
+    return written[f"{out}/metacritic_entry"]
 
 
 def _write_dimensions(spark: SparkSession, catalog: DataFrame, out: str) -> DataFrame:
