@@ -41,22 +41,21 @@ def apply_settings(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written intermediate tables.
+    """The shared folder for checkpoints and written tables, the same in every session.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``. When the
-    session has none (a local run), a folder under the SQL warehouse is used
-    and registered as the checkpoint folder.
+    It is the folder the cluster names in ``spark.checkpoint.dir``. A local
+    session that names none uses a folder under the SQL warehouse. On a
+    cluster a missing setting is an error, because executors would otherwise
+    write to disks that the others cannot read.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_ludex_checkpoints"
-    sc.setCheckpointDir(configured)
-    # setCheckpointDir adds a unique sub-folder; write our own tables next to it.
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ludex_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
