@@ -8,10 +8,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.llm import exact_dedup, packing
+from ludex.llm import exact_dedup, line_dedup, mixing, packing, quality, url_filter
+from ludex.llm.url_filter import Rule
+
+URL_RULES = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
+             Rule("block", "net", "/es/"), Rule("block", "net", "/fr/")]
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -33,3 +37,39 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def equal_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every document, which row of its group of equal texts stays."""
     return exact_dedup.equal_text_groups(_table(spark, source_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the passages of three or more lines that an earlier one has."""
+    return line_dedup.drop_repeated_passages(_table(spark, source_dir, "documents"))
+
+
+def evenly_mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents repeated so that every source has the same expected share, in random order."""
+    return mixing.mix_sources(_table(spark, source_dir, "documents"))
+
+
+def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    model = url_filter.train(url_filter.labelled_urls(spark))
+    return (url_filter.judge_urls(_table(spark, source_dir, "pages"), URL_RULES, model)
+            .select("page_id", "host", "path", "rule", "verdict", "unwanted"))
+
+
+def _held_out() -> Column:
+    """Documents whose labels are kept for measuring: a third, by a checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def quality_classifier(spark: SparkSession, source_dir: str) -> quality.CompressionClassifier | None:
+    """Fitted to the labelled documents that are not held out."""
+    labels = (_table(spark, source_dir, "labels").where(F.col("quality").isNotNull() & ~_held_out())
+              .select("doc_id", F.col("quality").alias("label")))
+    return quality.fit(labels, _table(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality score of every document and whether it counts as good."""
+    scored = quality.score_documents(_table(spark, source_dir, "documents"), quality_classifier(spark, source_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
