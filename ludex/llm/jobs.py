@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.llm import exact_dedup, line_dedup, mixing, packing, quality, url_filter
+from ludex.llm import (exact_dedup, extraction, line_dedup, lm_scoring, mixing, neighbours, packing, quality,
+                       url_filter)
+from ludex.llm.scratch import write_and_reread
 from ludex.llm.url_filter import Rule
 
 URL_RULES = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
@@ -73,3 +75,24 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = quality.score_documents(_table(spark, source_dir, "documents"), quality_classifier(spark, source_dir))
     return scored.select("doc_id", _held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector, by inner product."""
+    return neighbours.nearest_by_inner_product(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return extraction.main_text(_table(spark, source_dir, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
+
+
+def trusted_text_likeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much each document reads like those labelled good, by two language models of the whole corpus."""
+    good = (_table(spark, source_dir, "labels").where("quality = 1")
+            .select(F.col("doc_id").alias("good_id")).distinct())
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    marked = docs.join(good.hint("merge"), F.col("doc_id") == F.col("good_id"), "left")
+    return lm_scoring.score_documents(
+        write_and_reread(marked.select("doc_id", "text", F.col("good_id").isNotNull().alias("is_target"))))

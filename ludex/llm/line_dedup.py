@@ -62,5 +62,6 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
             if name.lower() == "text" else F.col(f"`{name}`")
             for name in docs.columns if name.lower() != "removed_lines"]
     gone = gone.withColumnRenamed("positions", "_positions")
-    return (docs.join(gone, docs["doc_id"] == gone["_gone_id"], "left")
+    # What goes grows with the corpus, so both sides meet by id at every size.
+    return (docs.join(gone.hint("merge"), docs["doc_id"] == gone["_gone_id"], "left")
             .select(*kept, F.coalesce(F.size("_positions"), F.lit(0)).alias("removed_lines")))
