@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludex.llm.scratch import write_and_reread
+from ludex.sources.scratch import write_and_reread
 
 WHITE_SPACE = (" ", "\t", "\n", "\v", "\f", "\r")
 
@@ -51,10 +51,6 @@ def equal_text_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_equal_texts(docs: DataFrame) -> DataFrame:
-    """The documents without the rows that repeat another's text; columns stay as they are.
-
-    Only the ids that go are moved to the documents, by a join that leaves the
-    texts of a corpus in place when few enough go.
-    """
+    """The documents without the rows that repeat another's text; columns stay as they are."""
     gone = write_and_reread(equal_text_groups(docs).where("not kept").select(F.col("doc_id").alias("_gone_id")))
-    return docs.join(gone, docs["doc_id"] == gone["_gone_id"], "left_anti")
+    return docs.join(gone.hint("merge"), docs["doc_id"] == gone["_gone_id"], "left_anti")

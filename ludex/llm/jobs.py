@@ -11,10 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.llm import (exact_dedup, extraction, line_dedup, lm_scoring, mixing, neighbours, packing, quality,
-                       url_filter)
-from ludex.llm.scratch import write_and_reread
+from ludex.llm import (exact_dedup, extraction, jaccard_join, line_dedup, lm_scoring, mixing, neighbours, packing,
+                       quality, url_filter)
 from ludex.llm.url_filter import Rule
+from ludex.sources.scratch import write_and_reread
 
 URL_RULES = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
              Rule("block", "net", "/es/"), Rule("block", "net", "/fr/")]
@@ -63,16 +63,17 @@ def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
 
-def quality_classifier(spark: SparkSession, source_dir: str) -> quality.CompressionClassifier | None:
-    """Fitted to the labelled documents that are not held out."""
+def quality_classifier(spark: SparkSession, docs: DataFrame, source_dir: str) -> quality.CompressionClassifier | None:
+    """Fitted to those of ``docs`` whose labels are not held out."""
     labels = (_table(spark, source_dir, "labels").where(F.col("quality").isNotNull() & ~_held_out())
               .select("doc_id", F.col("quality").alias("label")))
-    return quality.fit(labels, _table(spark, source_dir, "documents").select("doc_id", "text"))
+    return quality.fit(labels, docs.select("doc_id", "text"))
 
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quality score of every document and whether it counts as good."""
-    scored = quality.score_documents(_table(spark, source_dir, "documents"), quality_classifier(spark, source_dir))
+    docs = _table(spark, source_dir, "documents")
+    scored = quality.score_documents(docs, quality_classifier(spark, docs, source_dir))
     return scored.select("doc_id", _held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -96,3 +97,8 @@ def trusted_text_likeness(spark: SparkSession, source_dir: str) -> DataFrame:
     marked = docs.join(good.hint("merge"), F.col("doc_id") == F.col("good_id"), "left")
     return lm_scoring.score_documents(
         write_and_reread(marked.select("doc_id", "text", F.col("good_id").isNotNull().alias("is_target"))))
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document, the smallest id among those it is linked with by similar text."""
+    return jaccard_join.similar_components(_table(spark, source_dir, "documents"))

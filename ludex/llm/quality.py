@@ -126,3 +126,21 @@ def score_documents(docs: DataFrame, classifier: CompressionClassifier | None) -
                                              names=["doc_id", "score"])
 
     return docs.select(ids, F.col("text").cast("string")).mapInArrow(score, "doc_id long, score double")
+
+
+def keep_good_documents(docs: DataFrame, classifier: CompressionClassifier | None, threshold: float = 0.5) -> DataFrame:
+    """The documents that score at least ``threshold``, with all their columns; all of them without a classifier.
+
+    Rows are scored where they lie and nothing is shuffled. ``docs`` needs ``text``.
+    """
+    if classifier is None:
+        return docs
+    text = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = _Sizes(classifier.dictionaries)
+        for batch in batches:
+            measures = np.array([sizes.measures(own.as_py()) for own in batch.column(text)]).reshape(-1, 3)
+            yield batch.filter(pa.array(classifier.scores(measures) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
