@@ -32,6 +32,11 @@ def strip_brackets(c: Column) -> Column:
     return F.translate(c, "[]'\"", "")
 
 
+_QUOTED = r"""(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")"""
+# A bracketed list that holds nothing but quoted strings.
+STRING_LIST = rf"(?s)^\[\s*(?:{_QUOTED}\s*(?:,\s*{_QUOTED}\s*)*+)?\]\z"
+
+
 def parse_list_literal(c: Column, mode: str = "strip", max_items: int | None = None) -> Column:
     """Read a list literal such as ``['English', 'German']``.
 
@@ -42,7 +47,8 @@ def parse_list_literal(c: Column, mode: str = "strip", max_items: int | None = N
     if mode == "strip":
         return split_list(strip_brackets(c), max_items=max_items)
     if mode == "literal":
-        parsed = F.from_json(strip(c), "array<string>")
+        text = strip(c)
+        parsed = F.from_json(F.when(text.rlike(STRING_LIST), text), "array<string>")
         return F.coalesce(parsed, empty_strings())
     raise ValueError(f"unknown list literal mode: {mode}")
 

@@ -106,8 +106,8 @@ def developer_collaboration_components(spark: SparkSession, source_dir: str) ->
     catalog = m.src.catalog_rows
     dims = rel.build_list_dimensions(catalog).where(F.col("kind") == "developer")
     bridge = rel.build_list_bridges(catalog, dims).where(F.col("kind") == "developer")
-    comps = an.connected_components(spark, dims.select(F.col("name").alias("node")),
-                                    bridge.select(F.col("name").alias("node"), F.col("app_id").alias("group")))
+    comps = an.grouped_components(dims.select(F.col("name").alias("node")),
+                                  bridge.select(F.col("name").alias("node"), F.col("app_id").alias("group")))
     return comps.select(F.col("node").alias("developer"), "component", "size")
 
 

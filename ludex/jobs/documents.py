@@ -101,10 +101,9 @@ def document_array_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lengths of each JSON game's list fields and embedded arrays."""
     src = Sources(spark, source_dir)
     games = _games(spark, source_dir)
-    with_t = doc.embed(games, doc.timeline_by_key(doc.clean_series_rows(src.stream_months)), "twitch_timeline")
-    both = doc.embed(with_t, doc.reviews_by_key(doc.clean_review_rows(src.critic_reviews)), "metacritic")
-    return both.select("_id", *doc.array_lengths(F.col("g")),
-                       F.size("twitch_timeline").alias("timeline"), F.size("metacritic").alias("reviews"))
+    with_timeline = doc.embed_count(games, doc.clean_series_rows(src.stream_months), "timeline")
+    both = doc.embed_count(with_timeline, doc.clean_review_rows(src.critic_reviews), "reviews")
+    return both.select("_id", *doc.array_lengths(F.col("g")), "timeline", "reviews")
 
 
 def embed_coverage(spark: SparkSession, source_dir: str) -> DataFrame:

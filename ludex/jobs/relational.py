@@ -81,7 +81,8 @@ def review_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _write_dimensions(spark: SparkSession, catalog: DataFrame, out: str) -> DataFrame:
     """Write the five dimension tables (id, name); return (kind, name, id) read back from them."""
-    dims = rel.build_list_dimensions(catalog)
+    # Written whole first, so that the list fields are split once and not once per kind.
+    dims = write_tables({f"{out}/_all": rel.build_list_dimensions(catalog, rel.MAX_LIST_ITEMS)})[f"{out}/_all"]
     kinds = [k for k, _ in LIST_KINDS]
     written = write_tables({f"{out}/{k}": dims.where(F.col("kind") == k).select(
         F.col("id").alias(f"{k}_id"), F.col("name").alias(f"{k}_name")) for k in kinds})
@@ -104,27 +105,29 @@ def list_bridges(spark: SparkSession, source_dir: str) -> DataFrame:
     catalog = Sources(spark, source_dir).catalog_rows
     out = output_dir(spark, "list_bridges", source_dir)
     dims = _write_dimensions(spark, catalog, f"{out}/dimensions")
-    bridges = rel.build_list_bridges(catalog, dims)
+    bridges = rel.build_list_bridges(catalog, dims, rel.MAX_LIST_ITEMS)
     kinds = [k for k, _ in LIST_KINDS]
     numeric = F.when(all_digits(F.col("app_id")), F.col("app_id").try_cast("bigint"))
     frames = {f"{out}/game_{k}": bridges.where(F.col("kind") == k).select("app_id", F.col("id").alias(f"{k}_id"))
               for k in kinds}
     frames[f"{out}/_bridges"] = bridges
-    frames[f"{out}/orphans"] = rel.list_items(catalog.where(numeric.isNull()), ["row_no"])
+    frames[f"{out}/orphans"] = rel.list_items(catalog.where(numeric.isNull()), ["row_no"], rel.MAX_LIST_ITEMS)
+    frames[f"{out}/items_past_limit"] = rel.items_past_limit(catalog, rel.MAX_LIST_ITEMS)
     written = write_tables(frames)
     return written[f"{out}/_bridges"].select("kind", "app_id", "name")
 
 
 def language_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """One language dimension over the supported and full-audio lists."""
-    return rel.build_language_dimension(Sources(spark, source_dir).catalog_rows).select("name", "id")
+    return rel.build_language_dimension(Sources(spark, source_dir).catalog_rows, rel.MAX_LIST_ITEMS).select(
+        "name", "id")
 
 
 def game_language_roles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Games linked to languages with the role supported or full_audio."""
     catalog = Sources(spark, source_dir).catalog_rows
-    langs = rel.build_language_dimension(catalog)
-    return rel.build_language_roles(catalog, langs).select("app_id", "language", "role")
+    langs = rel.build_language_dimension(catalog, rel.MAX_LIST_ITEMS)
+    return rel.build_language_roles(catalog, langs, rel.MAX_LIST_ITEMS).select("app_id", "language", "role")
 
 
 def game_platforms(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -136,7 +139,7 @@ def list_item_explode(spark: SparkSession, source_dir: str) -> DataFrame:
     """The tags field split into positioned items, first 100 kept."""
     catalog = Sources(spark, source_dir).catalog_rows
     src = catalog.where(F.trim(F.col("tags")) != "")
-    return rel.explode_list(src, ["row_no"], "tags").select("row_no", F.col("pos").cast("int"), "item")
+    return rel.explode_list(src, ["row_no"], "tags", rel.MAX_LIST_ITEMS).select("row_no", F.col("pos").cast("int"), "item")
 
 
 # ----------------------------------------------------------------- SQL (DuckDB)

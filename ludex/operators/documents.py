@@ -14,6 +14,7 @@ from ludex.functions.lists import json_array, json_length, keys_or_array
 from ludex.functions.numbers import parse_review_score, strict_double, strict_int
 from ludex.functions.text import all_digits, strip, stripped_or_null, title_key
 from ludex.operators.common import first_per_key, join_splitting_hot_keys
+from ludex.sources.scratch import write_and_reread
 
 # Every field a catalogue JSON game may carry that the document builder reads.
 # All are read as text first: nested arrays and objects arrive as JSON text and
@@ -235,12 +236,23 @@ def embed(games: DataFrame, children: DataFrame, name: str, hot_title_keys: list
     """Left-nest a per-key child array into the games; no match gives ``[]``.
 
     ``hot_title_keys`` (keys shared by many games) join map-side against a
-    broadcast of their arrays instead of meeting in one partition.
+    broadcast of their arrays instead of meeting in one partition. Without them
+    the arrays are written first: a join can split the games of a crowded title
+    at run time only where its other side comes straight from a shuffle.
     """
+    if hot_title_keys is None:
+        children = write_and_reread(children)
     joined = join_splitting_hot_keys(games, children, "name_normalized", hot_title_keys or [], how="left")
     return joined.withColumn(name, empty_array_like(name, joined))
 
 
+def embed_count(games: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """The length that the array of ``rows`` would have in each game, without building it."""
+    counts = write_and_reread(rows.where(F.col("name_normalized") != "").groupBy("name_normalized")
+                              .agg(F.count("*").cast("int").alias(name)))
+    return games.join(counts, "name_normalized", "left").withColumn(name, F.coalesce(name, F.lit(0)))
+
+
 def build_games_documents(games: DataFrame, series_clean: DataFrame, reviews_clean: DataFrame,
                           hot_title_keys: list | None = None) -> DataFrame:
     """One nested document per game (input: one keyed game per _id)."""

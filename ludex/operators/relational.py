@@ -18,7 +18,7 @@ from ludex.functions.dates import HUB_DATE_FORMATS, REVIEW_DATE_FORMATS, parse_d
 from ludex.functions.lists import strip_brackets
 from ludex.functions.numbers import leading_decimal, leading_int, score_or_null, strict_int
 from ludex.functions.text import all_digits, blank_to_null, is_blank, relational_title_key
-from ludex.operators.common import broadcast_if_small, first_per_key, join_splitting_hot_keys
+from ludex.operators.common import broadcast_if_small, first_per_key, join_splitting_hot_keys, union_all
 from ludex.sources.staged import LANGUAGE_FIELDS, LIST_KINDS
 
 # Names compare ignoring case and accents, as the model's unique name columns do.
@@ -267,12 +267,12 @@ def review_fact_dropped(reviews: DataFrame, hub: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ list dimensions
 
-def explode_list(df: DataFrame, keep: list[str], col: str, max_items: int | None = MAX_LIST_ITEMS,
+def explode_list(df: DataFrame, keep: list[str], col: str, max_items: int | None = None,
                  sep: str = ",") -> DataFrame:
     """One row per piece of a separated list with its 1-based position.
 
-    Pieces are trimmed of spaces and may be empty; positions past ``max_items``
-    are dropped. A single ``posexplode`` replaces a join against a number table.
+    Pieces are trimmed of spaces and may be empty; positions past ``max_items``,
+    if given, are dropped. A single ``posexplode`` replaces a join against a number table.
     """
     pieces = F.split(F.col(col), sep)
     if max_items is not None:
@@ -281,11 +281,11 @@ def explode_list(df: DataFrame, keep: list[str], col: str, max_items: int | None
             .select(*keep, (F.col("_pos") + 1).alias("pos"), F.trim("_piece").alias("item")))
 
 
-def list_items(catalog: DataFrame, keep: list[str]) -> DataFrame:
+def list_items(catalog: DataFrame, keep: list[str], max_items: int | None = None) -> DataFrame:
     """(kind, *keep, item) for every non-empty piece of the five comma-list fields."""
     frames = []
     for kind, field in LIST_KINDS:
-        exploded = explode_list(catalog.where(F.col(field).isNotNull()), keep, field)
+        exploded = explode_list(catalog.where(F.col(field).isNotNull()), keep, field, max_items)
         frames.append(exploded.where(F.col("item") != "").select(F.lit(kind).alias("kind"), *keep, "item"))
     out = frames[0]
     for f in frames[1:]:
@@ -293,6 +293,16 @@ def list_items(catalog: DataFrame, keep: list[str]) -> DataFrame:
     return out
 
 
+def items_past_limit(catalog: DataFrame, max_items: int) -> DataFrame:
+    """(field, row_no, pos, item) for the list items that a limit of ``max_items`` per field drops."""
+    frames = []
+    for _, field in (*LIST_KINDS, *LANGUAGE_FIELDS):
+        long = catalog.where(F.size(F.split(F.col(field), ",")) > max_items)
+        frames.append(explode_list(long, ["row_no"], field).where((F.col("pos") > max_items) & (F.col("item") != ""))
+                      .select(F.lit(field).alias("field"), "row_no", "pos", "item"))
+    return union_all(frames)
+
+
 def name_key(c):
     """The comparison key of a dimension name: equal ignoring case and accents."""
     return F.collate(c, NAME_COLLATION)
@@ -311,14 +321,14 @@ def dimension_from_items(items: DataFrame, group: list[str]) -> DataFrame:
             .withColumn("id", F.monotonically_increasing_id() + 1))
 
 
-def build_list_dimensions(catalog: DataFrame) -> DataFrame:
+def build_list_dimensions(catalog: DataFrame, max_items: int | None = None) -> DataFrame:
     """Developer, publisher, genre, category and tag dimensions over all records."""
-    return dimension_from_items(list_items(catalog, []), ["kind"])
+    return dimension_from_items(list_items(catalog, [], max_items), ["kind"])
 
 
-def build_list_bridges(catalog: DataFrame, dimensions: DataFrame) -> DataFrame:
+def build_list_bridges(catalog: DataFrame, dimensions: DataFrame, max_items: int | None = None) -> DataFrame:
     """(kind, app_id, name, id): each numeric-id game linked to its dimension items once."""
-    return bridges_from_items(list_items(numeric_catalog(catalog), ["app_key"]), dimensions)
+    return bridges_from_items(list_items(numeric_catalog(catalog), ["app_key"], max_items), dimensions)
 
 
 def bridges_from_items(items: DataFrame, dimensions: DataFrame) -> DataFrame:
@@ -330,25 +340,25 @@ def bridges_from_items(items: DataFrame, dimensions: DataFrame) -> DataFrame:
         "kind", "app_id", "name", "id")
 
 
-def language_items(catalog: DataFrame, keep: list[str]) -> DataFrame:
-    """(role, *keep, item) from both language fields: brackets and quotes deleted, split, first 100."""
+def language_items(catalog: DataFrame, keep: list[str], max_items: int | None = None) -> DataFrame:
+    """(role, *keep, item) from both language fields: brackets and quotes deleted, then split."""
     frames = []
     for role, field in LANGUAGE_FIELDS:
         src = catalog.where(~is_blank(F.col(field)) & (F.col(field) != "[]"))
         src = src.withColumn("_langs", strip_brackets(F.col(field)))
-        exploded = explode_list(src, keep, "_langs")
+        exploded = explode_list(src, keep, "_langs", max_items)
         frames.append(exploded.where(F.col("item") != "").select(F.lit(role).alias("role"), *keep, "item"))
     return frames[0].unionByName(frames[1])
 
 
-def build_language_dimension(catalog: DataFrame) -> DataFrame:
+def build_language_dimension(catalog: DataFrame, max_items: int | None = None) -> DataFrame:
     """One language dimension over both language fields of all records."""
-    return dimension_from_items(language_items(catalog, []), [])
+    return dimension_from_items(language_items(catalog, [], max_items), [])
 
 
-def build_language_roles(catalog: DataFrame, languages: DataFrame) -> DataFrame:
+def build_language_roles(catalog: DataFrame, languages: DataFrame, max_items: int | None = None) -> DataFrame:
     """(app_id, language, role, language_id) per distinct game, language and role."""
-    pairs = (language_items(numeric_catalog(catalog), ["app_key"])
+    pairs = (language_items(numeric_catalog(catalog), ["app_key"], max_items)
              .select(F.col("app_key").alias("app_id"), "role", name_key(F.col("item")).alias("name_key"))
              .distinct())
     dims = languages.select(name_key(F.col("name")).alias("name_key"), "name", "id")

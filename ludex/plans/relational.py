@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ludex.functions.text import all_digits
 from ludex.operators import relational as rel
 from ludex.operators.common import hot_keys
+from ludex.operators.quality import hub_rule_violations
 from ludex.session import apply_settings
 from ludex.sources.tables import write_tables
 
@@ -38,17 +39,20 @@ def relational_model_load(spark: SparkSession, catalog: DataFrame, series: DataF
     # Wave 1: tables that read only the staged sources. The comma lists are split
     # once into _list_items; dimensions and bridges both read the written items.
     items = rel.list_items(catalog.withColumn("app_key", F.when(all_digits(F.col("app_id")),
-                                                                F.col("app_id").try_cast("bigint"))), ["app_key", "row_no"])
+                                                                F.col("app_id").try_cast("bigint"))), ["app_key", "row_no"],
+                           rel.MAX_LIST_ITEMS)
     w1 = write_tables({
         path("game"): rel.build_hub(catalog),
         path("_list_items"): items,
-        path("_language_dimension"): rel.build_language_dimension(catalog),
+        path("_language_dimension"): rel.build_language_dimension(catalog, rel.MAX_LIST_ITEMS),
         path("platform"): rel.platform_table(spark),
         path("game_platform"): rel.build_game_platforms(catalog),
         path("twitch_global_month"): rel.build_period_totals(totals),
         path("_report/game_duplicates"): rel.hub_dropped_duplicates(catalog),
-        path("_report/game_misaligned"): catalog.where(~all_digits(F.col("app_id"))).select(
+        path("_report/game_misaligned"): catalog.where(
+            ~all_digits(F.col("app_id")) | F.col("app_id").try_cast("bigint").isNull()).select(
             "row_no", "app_id", F.lit("non-numeric app_id").alias("reason")),
+        path("_report/list_items_past_limit"): rel.items_past_limit(catalog, rel.MAX_LIST_ITEMS),
         path("_report/twitch_global_month_dropped"): rel.period_totals_dropped(totals),
     })
     hub, items, languages = w1[path("game")], w1[path("_list_items")], w1[path("_language_dimension")]
@@ -61,7 +65,9 @@ def relational_model_load(spark: SparkSession, catalog: DataFrame, series: DataF
     w2 = write_tables({
         path("_list_dimensions"): rel.dimension_from_items(items, ["kind"]),
         path("language"): languages.select(F.col("id").alias("language_id"), F.col("name").alias("language_name")),
-        path("game_language"): rel.build_language_roles(catalog, languages).select("app_id", "language_id", "role"),
+        path("game_language"): rel.build_language_roles(catalog, languages, rel.MAX_LIST_ITEMS).select(
+            "app_id", "language_id", "role"),
+        path("_report/hub_rule_violations"): hub_rule_violations(hub),
         path("twitch_month"): rel.build_series_fact(series, hub, totals_table, hot),
         path("metacritic_entry"): rel.build_review_fact(reviews, hub, hot),
         path("_report/twitch_month_dropped"): rel.series_fact_dropped(series, hub, totals_table),

@@ -2,8 +2,9 @@
 
 Parquet files cannot be updated in place, and Spark must never overwrite a path
 it is reading. An upsert therefore writes the merged rows as a new version
-folder (``version=N``) of the table and readers take the highest committed
-version; the previous version stays untouched until the new one is complete.
+folder (``version=N``) of the table and then records its number in a small
+``_committed`` table. Readers take the highest recorded version, so a version
+whose write broke off is never read, and the previous one stays untouched.
 """
 
 from __future__ import annotations
@@ -64,13 +65,12 @@ class VersionedTable:
     def latest_version(self, below: int | None = None) -> int | None:
         """The highest committed version (optionally below ``below``), or None when there is none."""
         try:
-            versions = self.spark.read.parquet(self.root).select("version").distinct()
+            versions = self.spark.read.schema("version bigint").parquet(f"{self.root}/_committed")
+            if below is not None:
+                versions = versions.where(F.col("version") < below)
+            return versions.agg(F.max("version").alias("v")).first()["v"]
         except AnalysisException:
             return None
-        if below is not None:
-            versions = versions.where(F.col("version") < below)
-        row = versions.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
 
     def version_path(self, version: int) -> str:
         return f"{self.root}/version={version}"
@@ -92,6 +92,8 @@ class VersionedTable:
             current = self.latest_version()
             version = 1 if current is None else current + 1
         df.write.mode("overwrite").parquet(self.version_path(version))
+        self.spark.range(version, version + 1, 1, 1).toDF("version").write.mode("append").parquet(
+            f"{self.root}/_committed")
         return version
 
     def upsert(self, source: DataFrame, keys: Sequence[str], version: int | None = None) -> int:
