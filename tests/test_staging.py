@@ -3,6 +3,7 @@
 import csv
 import io
 import os
+import random
 
 import duckdb
 import pytest
@@ -101,3 +102,18 @@ def test_inferred_types(spark, medium_dir):
     got = {(r["file_name"], r["position"]): (r["column_name"], r["inferred_type"])
            for r in loads.inferred_schema_read(spark, medium_dir).collect()}
     assert got == want
+
+
+def test_stray_quotes_match_python_csv(spark):
+    """Files made up for the test: quotes inside unquoted fields, after closing quotes and across lines."""
+    draw = random.Random(4)
+    files = {"stray": '1,5" disk,x\n2,b\n3,c', "after": 'a,"b" c,"d"e"f"\n"g\nh" i,j', "header only": "a,b\n"}
+    for i in range(400):
+        files[f"file {i}"] = "".join(draw.choices('ab",\n', [3, 1, 3, 2, 2], k=draw.randint(1, 40))).rstrip("\n")
+    rows = [(name, n + 1, bytearray(line, "utf-8")) for name, text in files.items()
+            for n, line in enumerate(text.split("\n"))]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line binary")
+    got = {name: [] for name in files}
+    for r in staging.parse_records(lines).where("NOT blank").orderBy("record_line").collect():
+        got[r["file_name"]].append(list(r["fields"]))
+    assert got == {name: [r for r in csv.reader(io.StringIO(text, newline="")) if r] for name, text in files.items()}
