@@ -60,7 +60,8 @@ def series_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     hub, totals = static[f"{out}/game"], static[f"{out}/twitch_global_month"]
     hot = hot_keys(rel.hub_title_keys(hub), "title_key")
     written = write_tables({f"{out}/twitch_month": rel.build_series_fact(src.stream_months, hub, totals, hot),
-                            f"{out}/dropped": rel.series_fact_dropped(src.stream_months, hub, totals)})
+                            f"{out}/dropped": rel.series_fact_dropped(src.stream_months, hub, totals)},
+                           partition_by={f"{out}/twitch_month": "year"})
     return written[f"{out}/twitch_month"]
 
 

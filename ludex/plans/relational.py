@@ -5,7 +5,9 @@ replaces all output. Tables are written in three waves; the tables of a wave
 are independent and written concurrently. Shared intermediates (the hub, the
 split list items, the totals, the dimensions) are written in an earlier wave
 and re-read, which cuts their lineage, spares recomputing them, and makes the
-ids a bridge holds exactly the ids of the written dimension.
+ids a bridge holds exactly the ids of the written dimension. The monthly fact is
+partitioned by year. The model's declared rules (columns, keys, references) are
+checked in every load and their violations written as reports.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from ludex.functions.text import all_digits
 from ludex.operators import relational as rel
 from ludex.operators.common import hot_keys
-from ludex.operators.quality import hub_rule_violations
+from ludex.operators.quality import hub_rule_violations, key_uniqueness_violations, orphan_references
 from ludex.session import apply_settings
 from ludex.sources.tables import write_tables
 
@@ -68,11 +70,13 @@ def relational_model_load(spark: SparkSession, catalog: DataFrame, series: DataF
         path("game_language"): rel.build_language_roles(catalog, languages, rel.MAX_LIST_ITEMS).select(
             "app_id", "language_id", "role"),
         path("_report/hub_rule_violations"): hub_rule_violations(hub),
+        path("_report/repeated_keys"): key_uniqueness_violations(catalog, totals, series, reviews, hub, totals_table),
+        path("_report/orphan_references"): orphan_references(catalog, series, hub, totals_table),
         path("twitch_month"): rel.build_series_fact(series, hub, totals_table, hot),
         path("metacritic_entry"): rel.build_review_fact(reviews, hub, hot),
         path("_report/twitch_month_dropped"): rel.series_fact_dropped(series, hub, totals_table),
         path("_report/metacritic_entry_dropped"): rel.review_fact_dropped(reviews, hub),
-    })
+    }, partition_by={path("twitch_month"): "year"})
     dims = w2[path("_list_dimensions")]
 
     # Wave 3: the five dimension tables and their bridges, over the written dimensions.

@@ -19,22 +19,33 @@ from pyspark.sql import functions as F
 from ludex.operators.common import first_per_key
 
 
-def overwrite_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` (a rerun replaces, never appends) and return it re-read."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace the table at ``path`` (a rerun replaces, never appends) and return it re-read.
+
+    With ``partition_by`` the table has one folder for each value of that column, so a
+    filter on it reads only those files.
+    """
+    if partition_by is None:
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
+    # The rebalance gathers each value's rows into few files and splits values with very many rows.
+    df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
-def write_tables(frames: dict[str, DataFrame], max_parallel: int = 8) -> dict[str, DataFrame]:
+def write_tables(frames: dict[str, DataFrame], max_parallel: int = 8,
+                 partition_by: dict[str, str] | None = None) -> dict[str, DataFrame]:
     """Overwrite several independent tables at once (path -> frame); return them re-read.
 
+    ``partition_by`` names the partition column of those paths that have one.
+
     Each write is its own Spark job; submitting them from parallel threads lets
     the scheduler run small jobs side by side instead of one after another.
     """
     if not frames:
         return {}
     with ThreadPoolExecutor(max_workers=min(max_parallel, len(frames))) as pool:
-        futures = {path: pool.submit(overwrite_table, df, path) for path, df in frames.items()}
+        futures = {path: pool.submit(overwrite_table, df, path, (partition_by or {}).get(path)) for path, df in frames.items()}
         return {path: f.result() for path, f in futures.items()}
 
 
@@ -43,13 +54,6 @@ def write_jsonl(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path)
 
 
-def read_jsonl(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
-
-
 def merge_replace(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Upsert: every source row, plus target rows whose key is not in the source (replaced whole)."""
     return target.join(source.select(*keys).distinct(), list(keys), "left_anti").unionByName(source)
