@@ -52,3 +52,20 @@ def test_literal_lists_hold_only_strings(spark):
     df = spark.createDataFrame([(text,) for text in cases], "t string")
     got = {row[0]: row[1] for row in df.select("t", parse_list_literal(F.col("t"), "literal")).collect()}
     assert got == cases
+
+
+def test_an_upsert_writes_only_the_buckets_it_touches(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "table"))
+    table.upsert(spark.range(1000).selectExpr("id AS k", "'old' AS v"), ["k"])
+    table.upsert(spark.range(1000, 1100).selectExpr("id AS k", "'old' AS v"), ["k"])
+    before = set(table.current().inputFiles())
+    table.upsert(spark.createDataFrame([(5, "new"), (2000, "new")], "k long, v string"), ["k"])
+    after = set(table.current().inputFiles())
+    assert 1 <= len(after - before) <= 2 and len(after & before) >= len(before) - 2 > 0
+    want = {**dict.fromkeys(range(1100), "old"), 5: "new", 2000: "new"}
+    assert sorted(map(tuple, table.current().collect())) == sorted(want.items())
+    table.upsert(table.current().limit(0), ["k"])
+    assert set(table.current().inputFiles()) == after
+    # Other keys deal the rows anew.
+    table.upsert(spark.createDataFrame([(7, "new")], "k long, v string"), ["v"])
+    assert table.current().where("v = 'new'").count() == 1 and table.current().count() == 1100
