@@ -8,8 +8,10 @@ persist intermediate results write them.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings the package expects. AQE re-plans joins at run time (broadcasting a
 # shuffle side that turned out small, splitting skewed partitions such as the
@@ -64,10 +66,18 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "ludex", *parts])
 
 
-def output_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+def output_dir(spark: SparkSession, job: str, source_dir: str, resumed_tables: Sequence[str] = ()) -> str:
     """A stable output folder for ``job`` over ``source_dir`` in the shared work folder.
 
-    Reruns on the same input replace (or resume) the same output.
+    Reruns on the same input replace (or resume) the same output. A job that
+    resumes names the paths of the tables it reads: when one is replaced, the job gets a
+    new folder and starts afresh. A table is the same while its oldest file is,
+    so files may be added to it.
     """
-    tag = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    parts = [source_dir.rstrip("/")]
+    for path in resumed_tables:
+        files = spark.read.format("binaryFile").load(path).select(
+            F.unix_micros("modificationTime").alias("modified"), "path", "length")
+        parts.append(str(files.orderBy("modified", "path").first()))
+    tag = hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:16]
     return work_path(spark, job, tag)
