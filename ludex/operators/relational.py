@@ -213,18 +213,14 @@ def build_series_fact(series: DataFrame, hub: DataFrame, totals_table: DataFrame
 
 def series_fact_dropped(series: DataFrame, hub: DataFrame, totals_table: DataFrame) -> DataFrame:
     """Series rows that reach no fact row, with the first reason that applies."""
-    typed = typed_series_for_fact(series)
-    keys = hub_title_keys(hub).select("title_key").distinct()
-    matched = typed.join(keys, "title_key", "left_semi")
-    in_totals = matched.join(period_keys(totals_table), ["year", "month"], "left_semi")
-    winners = first_per_key(in_totals, ["title_key", "year", "month"], ["row_no"])
-    unmatched = typed.join(matched.select("row_no"), "row_no", "left_anti").select(
-        "row_no", F.lit("unmatched title").alias("reason"))
-    outside = matched.join(in_totals.select("row_no"), "row_no", "left_anti").select(
-        "row_no", F.lit("month not in totals").alias("reason"))
-    repeated = in_totals.join(winners.select("row_no"), "row_no", "left_anti").select(
-        "row_no", F.lit("repeated month").alias("reason"))
-    return unmatched.unionByName(outside).unionByName(repeated)
+    keys = hub_title_keys(hub).select("title_key").distinct().withColumn("matched", F.lit(True))
+    periods = period_keys(totals_table).distinct().withColumn("in_totals", F.lit(True))
+    rows = (typed_series_for_fact(series).select("row_no", "title_key", "year", "month")
+            .join(keys, "title_key", "left").join(periods, ["year", "month"], "left"))
+    kept = rows.where("matched AND in_totals").groupBy("title_key", "year", "month").agg(F.min("row_no").alias("row_no"))
+    reason = (F.when(F.col("matched").isNull(), "unmatched title")
+              .when(F.col("in_totals").isNull(), "month not in totals").otherwise("repeated month"))
+    return rows.join(kept.select("row_no"), "row_no", "left_anti").select("row_no", reason.alias("reason"))
 
 
 # ------------------------------------------------------------------ review fact

@@ -1,6 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from ludex.jobs import relational as jobs
+from ludex.operators import relational as rel
+from ludex.sources.staged import SERIES_COLUMNS
 from tests.support import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -20,3 +23,18 @@ def test_matches_sql(spark, request, which, name, job, sql):
     got = rows_of_spark(job(spark, folder))
     want = rows_of_duck(duck(folder), sql)
     assert_same_rows(got, want, name)
+
+
+def test_every_dropped_series_row_has_its_first_reason(spark):
+    """Series rows and games made up for the test."""
+    hub = spark.createDataFrame([(1, "aa"), (2, "aa"), (3, "bb")], "app_id long, name_normalized string")
+    totals = spark.createDataFrame([(2020, 1)], "year int, month int")
+    rows = [(1, "zz", "2020", "1"), (2, "AA", "2020", "1"), (3, "aa", "2020", "1"), (4, "bb", "2020", "2"),
+            (5, None, "2020", "1"), (6, "bb", "x", "1"), (7, "bb", "2020", "1")]
+    series = spark.createDataFrame(rows, "row_no long, game string, year string, month string")
+    for column in SERIES_COLUMNS:
+        if column not in series.columns:
+            series = series.withColumn(column, F.lit("1"))
+    got = dict(map(tuple, rel.series_fact_dropped(series, hub, totals).collect()))
+    assert got == {1: "unmatched title", 3: "repeated month", 4: "month not in totals", 5: "unmatched title",
+                   6: "month not in totals"}
