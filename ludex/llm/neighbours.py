@@ -53,12 +53,14 @@ class ProjectionTree:
     norm: float
     axes: np.ndarray
     values: np.ndarray
+    # Equal random parts that each of the tree's leaves is dealt into; every part is a cell.
+    parts: int = 1
 
     def lengthened(self, vectors: np.ndarray) -> np.ndarray:
         rest = np.sqrt(np.maximum(self.norm ** 2 - (vectors ** 2).sum(axis=1), 0))
         return np.hstack([vectors, rest[:, None]])
 
-    def cells(self, projected: np.ndarray) -> np.ndarray:
+    def leaves(self, projected: np.ndarray) -> np.ndarray:
         node = np.zeros(len(projected), np.int64)
         while len(node) and node[0] < len(self.axes):
             node = 2 * node + 1 + (projected[np.arange(len(node)), self.axes[node]] >= self.values[node])
@@ -72,7 +74,7 @@ class ProjectionTree:
             for child in (2 * i + 1, 2 * i + 2):
                 low[child], high[child] = low[i], high[i]
             high[2 * i + 1, axis] = low[2 * i + 2, axis] = value
-        return low[len(self.axes):], high[len(self.axes):]
+        return tuple(np.repeat(corner[len(self.axes):], self.parts, axis=0) for corner in (low, high))
 
 
 def _fit_tree(weights: np.ndarray, norm: float, sample: np.ndarray, n_points: int, cell_rows: int) -> ProjectionTree:
@@ -89,7 +91,9 @@ def _fit_tree(weights: np.ndarray, norm: float, sample: np.ndarray, n_points: in
             values.append(value)
             below += [group[group[:, axis] < value], group[group[:, axis] >= value]]
         groups = below
-    return ProjectionTree(weights, norm, np.array(axes, np.int64), np.array(values))
+    # The sample bounds the number of leaves, so those of a very large table hold more than a cell may.
+    parts = max(1, math.ceil(n_points / (cell_rows * len(groups))))
+    return ProjectionTree(weights, norm, np.array(axes, np.int64), np.array(values), parts)
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -178,11 +182,13 @@ def nearest_by_inner_product(vectors: DataFrame, is_query, k: int = 20, certaint
     def place(batches):
         for batch in batches:
             vectors_here = _matrix(pa.chunked_array([batch.column(1)]))
-            cells = tree.cells(tree.lengthened(vectors_here) @ tree.weights)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells)], names=["point", "vector", "cell"])
+            leaves = tree.leaves(tree.lengthened(vectors_here) @ tree.weights)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves)], names=["point", "vector", "leaf"])
 
+    part = F.pmod(F.xxhash64("point"), F.lit(tree.parts))
     placed = write_and_reread(points.select("point", "vector")
-                              .mapInArrow(place, "point long, vector array<double>, cell long"))
+                              .mapInArrow(place, "point long, vector array<double>, leaf long")
+                              .select("point", "vector", (F.col("leaf") * tree.parts + part).alias("cell")))
     queries = placed.join(asked.select("point").distinct(), "point").select(
         F.col("point").alias("query"), "vector", F.lit(float("inf")).alias("bound"), "cell")
     blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))

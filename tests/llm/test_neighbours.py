@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ludex.llm import neighbours
@@ -26,7 +27,9 @@ def found(df):
     return out
 
 
-def test_recall_over_several_cells(spark):
+@pytest.mark.parametrize("sample", [20_000, 64])
+def test_recall_over_several_cells(spark, monkeypatch, sample):
+    monkeypatch.setattr(neighbours, "SAMPLE", sample)  # a small one gives fewer leaves than cells are needed
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((12, 6))
     vectors = [(centres[i % 12] + 0.3 * rng.standard_normal(6)) * rng.uniform(0.5, 2) for i in range(900)]
