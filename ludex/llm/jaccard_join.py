@@ -1,9 +1,9 @@
 """Link documents whose sets of word shingles have a Jaccard similarity of at least 0.8.
 
 Documents that can be similar meet in tiles: they share one of many min-hash
-keys, are sorted by set size, and are cut into blocks, so that a group of any
-size becomes pairs of bounded blocks. In a tile only sizes within the threshold
-are compared, first by hashed bitmaps: the number of bits in which two bitmaps
+keys, and are dealt into blocks, so that a group of any size becomes pairs of
+bounded blocks. A tile is sorted by set size, and only the band of sizes within
+the threshold is compared, first by hashed bitmaps: the number of bits in which two bitmaps
 differ bounds the sets' overlap from above. What passes forms small clusters,
 whose sorted shingle arrays are then intersected exactly.
 """
@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludex.llm.shingles import mixed, shingle_set
@@ -26,8 +26,11 @@ PERCENT = 80
 # Keys per set and min-hashes per key. Two sets of similarity s share no key with a chance of (1 - s^6)^50:
 # one in four million at 0.8, and far less above.
 KEYS, HASHES = 50, 6
-# Sets in a block; a tile compares one or two of them.
+# Sets in a block, and their shingles, on average; a tile compares one or two blocks.
 BLOCK = 2048
+BLOCK_SHINGLES = 1 << 22
+
+LINKS = "left_id long, right_id long"
 
 _random = np.random.default_rng(8)
 _FLIPS = _random.integers(0, 1 << 32, KEYS * HASHES, dtype=np.uint32)
@@ -79,10 +82,12 @@ def close_pairs(sizes: np.ndarray, bitmaps: list[np.ndarray]) -> Iterator[tuple[
             yield i, np.concatenate(found)
 
 
-def _links(ids: np.ndarray, blocks: np.ndarray, sizes: np.ndarray, bitmaps: list[np.ndarray],
+def _links(run: pa.Table, bitmaps: list[np.ndarray],
            confirm: Callable[[int, int], bool] | None = None) -> list[tuple[int, int]]:
     """Links that connect a tile's similar sets, leaving out those between sets already connected."""
-    root = list(range(len(ids)))
+    ids, tied, blocks = (run[name].to_numpy() for name in ("set_id", "tied", "block"))
+    root = np.unique(tied, return_index=True, return_inverse=True)
+    root = root[1][root[2]].tolist()
 
     def find(i: int) -> int:
         while root[i] != i:
@@ -91,7 +96,7 @@ def _links(ids: np.ndarray, blocks: np.ndarray, sizes: np.ndarray, bitmaps: list
 
     links = []
     two_blocks = blocks.min() != blocks.max()
-    for i, partners in close_pairs(sizes, bitmaps):
+    for i, partners in close_pairs(run["n"].to_numpy(), bitmaps):
         for j in partners.tolist():
             if two_blocks and blocks[i] == blocks[j]:
                 continue  # compared in the block's own tile
@@ -102,20 +107,63 @@ def _links(ids: np.ndarray, blocks: np.ndarray, sizes: np.ndarray, bitmaps: list
     return links
 
 
-def _tiles(rows: DataFrame, group: str) -> DataFrame:
-    """Cut groups of two or more rows into blocks by size and send each block to its tiles.
+def _blocks(members: Column, shingles: Column) -> Column:
+    """Into how many blocks so many sets with so many shingles are dealt."""
+    return F.greatest(F.ceil(members / BLOCK), F.ceil(shingles / BLOCK_SHINGLES))
+
+
+def _compare(tiles: DataFrame, group: str, contents: DataFrame, compare: Callable) -> DataFrame:
+    """Send each tile's sets, with their ``contents``, to one call of ``compare``."""
+    keys = [group, "low", "high"]
+    return write_and_reread(
+        tiles.join(contents, "set_id").select(*keys, "block", "set_id", "tied", "n", contents.columns[1])
+        .repartition(*keys).sortWithinPartitions(*keys, "n").mapInArrow(compare, LINKS))
+
 
-    ``rows`` has ``group``, ``set_id`` and ``n``. Every pair of blocks of a
-    group is a tile, named by ``low`` and ``high``.
+def _connect(rows: DataFrame, group: str, contents: DataFrame, compare: Callable) -> DataFrame:
+    """Links that connect the similar sets of each group, however large.
+
+    ``rows`` has ``group``, ``set_id`` and ``n``. Groups are dealt at random
+    into blocks, and each block is compared within itself, which connects most
+    of a large group of near copies. Sets of different blocks are then compared
+    unless both belong to the group's largest component, so the work on such a
+    group grows with its size times the few sets outside, not with its square.
     """
-    whole = Window.partitionBy(group)
-    rows = (rows.withColumn("members", F.count(F.lit(1)).over(whole))
-            .withColumn("block", F.floor((F.row_number().over(whole.orderBy("n", "set_id")) - 1) / BLOCK))
-            .where("members > 1"))
-    blocks = F.sequence(F.lit(0).cast("long"), F.floor((F.col("members") - 1) / BLOCK))
-    return (rows.withColumn("other", F.explode(blocks))
-            .select(group, "set_id", "n", "block", F.least("block", "other").alias("low"),
-                    F.greatest("block", "other").alias("high")))
+    totals = write_and_reread(rows.groupBy(group).agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("shingles"))
+                              .where("members > 1")
+                              .select(group, _blocks(F.col("members"), F.col("shingles")).alias("blocks")))
+    own = F.pmod(F.xxhash64("set_id", group), F.col("blocks"))
+    dealt = rows.join(totals, group).select(group, "set_id", "n", own.alias("block"))
+    near = _compare(dealt.select("*", F.col("block").alias("low"), F.col("block").alias("high"),
+                                 F.col("set_id").alias("tied")), group, contents, compare)
+    large = totals.where("blocks > 1")
+    if large.isEmpty():
+        return near
+
+    placed = write_and_reread(
+        rows.join(large.select(group), group)
+        .join(connected_components(near, "left_id", "right_id"), F.col("set_id") == F.col("node"), "left")
+        .select(group, "set_id", "n", F.coalesce("component", "set_id").alias("tied")))
+    parts = placed.groupBy(group, "tied").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("shingles"))
+    largest = F.max(F.struct("members", "shingles", "tied"))
+    split = write_and_reread(
+        parts.groupBy(group).agg(largest.alias("main"), F.sum("members").alias("members"),
+                                 F.sum("shingles").alias("shingles"))
+        .where(F.col("members") > F.col("main.members"))
+        .select(group, F.col("main.tied").alias("main"),
+                _blocks(F.col("main.members"), F.col("main.shingles")).alias("inside"),
+                _blocks(F.col("members") - F.col("main.members"),
+                        F.col("shingles") - F.col("main.shingles")).alias("outside")))
+    # Blocks outside the largest component come first. They meet all blocks; those inside meet only them.
+    is_inside = F.col("tied") == F.col("main")
+    number = F.xxhash64("set_id", group)
+    block = F.when(is_inside, F.col("outside") + F.pmod(number, F.col("inside"))).otherwise(
+        F.pmod(number, F.col("outside")))
+    others = F.sequence(F.lit(0).cast("long"), F.col("outside") + F.when(is_inside, 0).otherwise(F.col("inside")) - 1)
+    tiles = (placed.join(split, group)
+             .select(group, "set_id", "n", "tied", block.alias("block"), F.explode(others).alias("other"))
+             .select("*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    return near.union(_compare(tiles, group, contents, compare))
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -148,7 +196,7 @@ def _compare_bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     links: list[tuple[int, int]] = []
     for run in _runs(batches):
         maps = [np.frombuffer(own.as_buffer(), np.uint64) for own in run["bitmap"]]
-        links += _links(run["set_id"].to_numpy(), run["block"].to_numpy(), run["n"].to_numpy(), maps)
+        links += _links(run, maps)
         if len(links) > 50_000:
             yield _link_batch(links)
             links = []
@@ -163,8 +211,7 @@ def _compare_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             overlap = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
             return similar(overlap, len(sets[i]) + len(sets[j]))
 
-        yield _link_batch(_links(run["set_id"].to_numpy(), run["block"].to_numpy(), run["n"].to_numpy(),
-                                 [bitmap(own) for own in sets], confirm))
+        yield _link_batch(_links(run, [bitmap(own) for own in sets], confirm))
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,9 +231,6 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "n", "print_a", "print_b", "bitmap", "keys"])
 
 
-LINKS = "left_id long, right_id long"
-
-
 def similar_components(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
 
@@ -206,17 +250,13 @@ def similar_components(docs: DataFrame) -> DataFrame:
     distinct = described.join(sets.select("set_id"), F.col("doc_id") == F.col("set_id"))
 
     keyed = distinct.select(F.explode("keys").alias("key"), "set_id", "n")
-    tiles = _tiles(keyed, "key").join(described.select("doc_id", "bitmap"), F.col("set_id") == F.col("doc_id"))
-    close = (tiles.select("key", "low", "high", "block", "set_id", "n", "bitmap").repartition("key", "low", "high")
-             .sortWithinPartitions("key", "low", "high", "n").mapInArrow(_compare_bitmaps, LINKS))
+    close = _connect(keyed, "key", described.select(F.col("doc_id").alias("set_id"), "bitmap"), _compare_bitmaps)
     clusters = connected_components(close, "left_id", "right_id")
     members = clusters.select(F.col("component").alias("cluster"), F.col("node").alias("set_id")).union(
         clusters.select("component", "component").distinct())
 
-    blocks = _tiles(members.join(sets.select("set_id", "n"), "set_id"), "cluster")
-    exact = (blocks.join(texts, F.col("set_id") == F.col("doc_id"))
-             .select("cluster", "low", "high", "block", "set_id", "n", "text").repartition("cluster", "low", "high")
-             .sortWithinPartitions("cluster", "low", "high", "n").mapInArrow(_compare_sets, LINKS))
+    exact = _connect(members.join(sets.select("set_id", "n"), "set_id"), "cluster",
+                     texts.withColumnRenamed("doc_id", "set_id"), _compare_sets)
     components = connected_components(exact, "left_id", "right_id")
 
     placed = write_and_reread(sets.join(components, F.col("set_id") == F.col("node"), "left")
