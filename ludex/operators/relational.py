@@ -250,15 +250,12 @@ def build_review_fact(reviews: DataFrame, hub: DataFrame, hot_title_keys: list |
 
 
 def review_fact_dropped(reviews: DataFrame, hub: DataFrame) -> DataFrame:
-    typed = typed_reviews_for_fact(reviews)
-    keys = hub_title_keys(hub).select("title_key").distinct()
-    matched = typed.join(keys, "title_key", "left_semi")
-    winners = first_per_key(matched, ["title_key", "platform"], ["row_no"])
-    unmatched = typed.join(matched.select("row_no"), "row_no", "left_anti").select(
-        "row_no", F.lit("unmatched title").alias("reason"))
-    repeated = matched.join(winners.select("row_no"), "row_no", "left_anti").select(
-        "row_no", F.lit("repeated platform").alias("reason"))
-    return unmatched.unionByName(repeated)
+    """Review rows that reach no fact row, with the first reason that applies."""
+    keys = hub_title_keys(hub).select("title_key").distinct().withColumn("matched", F.lit(True))
+    rows = typed_reviews_for_fact(reviews).select("row_no", "title_key", "platform").join(keys, "title_key", "left")
+    kept = rows.where("matched").groupBy("title_key", "platform").agg(F.min("row_no").alias("row_no"))
+    reason = F.when(F.col("matched").isNull(), "unmatched title").otherwise("repeated platform")
+    return rows.join(kept.select("row_no"), "row_no", "left_anti").select("row_no", reason.alias("reason"))
 
 
 # ------------------------------------------------------------ list dimensions

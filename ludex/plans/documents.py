@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludex.operators import documents as doc
@@ -33,8 +33,16 @@ def games_jsonl_lines(keyed: DataFrame) -> DataFrame:
 def document_preprocess(spark: SparkSession, objects: DataFrame, series: DataFrame, totals: DataFrame,
                         reviews: DataFrame, out_dir: str) -> DataFrame:
     """Write the four cleaned JSON Lines sets (replacing earlier output); return (output, n)."""
+    write_preprocessed(spark, doc.keyed_games(objects), series, totals, reviews, out_dir)
+    counts = [spark.read.text(f"{out_dir}/{name}").agg(F.count("*").alias("n"))
+              .select(F.lit(name).alias("output"), "n") for name in PREPROCESS_OUTPUTS]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2]).unionByName(counts[3])
+
+
+def write_preprocessed(spark: SparkSession, games: DataFrame, series: DataFrame, totals: DataFrame,
+                       reviews: DataFrame, out_dir: str) -> None:
+    """Write the keyed games and the cleaned series, totals and reviews as JSON Lines."""
     apply_settings(spark)
-    games = doc.keyed_games(objects)
     writes = [
         lambda: games_jsonl_lines(games).write.mode("overwrite").text(f"{out_dir}/games"),
         lambda: write_jsonl(doc.clean_series_rows(series), f"{out_dir}/series"),
@@ -44,9 +52,6 @@ def document_preprocess(spark: SparkSession, objects: DataFrame, series: DataFra
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         for f in [pool.submit(w) for w in writes]:
             f.result()
-    counts = [spark.read.text(f"{out_dir}/{name}").agg(F.count("*").alias("n"))
-              .select(F.lit(name).alias("output"), "n") for name in PREPROCESS_OUTPUTS]
-    return counts[0].unionByName(counts[1]).unionByName(counts[2]).unionByName(counts[3])
 
 
 SERIES_SCHEMA = ("row_no bigint, game string, name_normalized string, year int, month int, rank int, "
@@ -71,16 +76,17 @@ def read_preprocessed(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]
 def document_model_load(spark: SparkSession, objects: DataFrame, series: DataFrame, totals: DataFrame,
                         reviews: DataFrame, out_dir: str) -> DataFrame:
     """Preprocess, build, validate and upsert both document tables; return document counts."""
-    document_preprocess(spark, objects, series, totals, reviews, f"{out_dir}/preprocessed").collect()
+    # The keyed games are written once, so the delivered objects are taken apart once and title
+    # keys shared by many games can be counted cheaply and split out of the embedding joins.
+    # One document per distinct integer key: the occurrence from the lowest chunk.
+    nth = F.row_number().over(Window.partitionBy("_id").orderBy("chunk_id"))
+    keyed = overwrite_table(doc.keyed_games(objects).select("chunk_id", "_id", "name", "name_normalized", "game",
+                                                            (nth == 1).alias("is_first")), f"{out_dir}/_keyed_games")
+    write_preprocessed(spark, keyed, series, totals, reviews, f"{out_dir}/preprocessed")
     pre = read_preprocessed(spark, f"{out_dir}/preprocessed")
-    # One document per distinct integer key: the occurrence from the lowest chunk. The keyed
-    # games are written once, so the JSON is parsed once and title keys shared by many games
-    # can be counted cheaply and split out of the embedding joins.
-    keyed = overwrite_table(doc.games_one_per_id(doc.keyed_games(objects)).select("chunk_id", "_id", "name",
-                                                                                 "name_normalized", "game"),
-                            f"{out_dir}/_keyed_games")
-    hot = hot_keys(keyed.where(F.col("name_normalized") != ""), "name_normalized")
-    games = doc.with_game_fields(keyed)
+    firsts = keyed.where("is_first").drop("is_first")
+    hot = hot_keys(firsts.where(F.col("name_normalized") != ""), "name_normalized")
+    games = doc.with_game_fields(firsts)
     docs = overwrite_table(doc.build_games_documents(games, pre["series"], pre["reviews"], hot),
                            f"{out_dir}/_games_batch")
     periods = pre["totals"]

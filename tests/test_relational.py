@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from ludex.jobs import relational as jobs
 from ludex.operators import relational as rel
-from ludex.sources.staged import SERIES_COLUMNS
+from ludex.sources.staged import REVIEW_COLUMNS, SERIES_COLUMNS
 from tests.support import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -38,3 +38,17 @@ def test_every_dropped_series_row_has_its_first_reason(spark):
     got = dict(map(tuple, rel.series_fact_dropped(series, hub, totals).collect()))
     assert got == {1: "unmatched title", 3: "repeated month", 4: "month not in totals", 5: "unmatched title",
                    6: "month not in totals"}
+
+
+def test_every_dropped_review_row_has_its_first_reason(spark):
+    """Review rows and games made up for the test."""
+    hub = spark.createDataFrame([(1, "aa"), (2, "aa"), (3, "bb")], "app_id long, name_normalized string")
+    rows = [(1, "zz", "PC"), (2, "AA", " PC"), (3, "aa", "PC"), (4, "aa", "Switch"), (5, None, "PC"), (6, "bb", None),
+            (7, "bb", None), (8, "", "PC")]
+    reviews = spark.createDataFrame(rows, "row_no long, name string, platform string")
+    for column in REVIEW_COLUMNS:
+        if column not in reviews.columns:
+            reviews = reviews.withColumn(column, F.lit("1"))
+    got = dict(map(tuple, rel.review_fact_dropped(reviews, hub).collect()))
+    assert got == {1: "unmatched title", 3: "repeated platform", 5: "unmatched title", 7: "repeated platform",
+                   8: "unmatched title"}
