@@ -42,7 +42,7 @@ def equal_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document without the passages of three or more lines that an earlier one has."""
+    """Every document without the passages that an earlier one has."""
     return line_dedup.drop_repeated_passages(_table(spark, source_dir, "documents"))
 
 

@@ -1,8 +1,10 @@
-"""Remove passages of three or more lines that an earlier document already has.
+"""Remove passages that an earlier document already has.
 
-Every run of three consecutive lines is hashed. Where a run occurs more than
-once in the corpus, its first occurrence stays and the lines of all later ones
-go; overlapping runs merge, so a longer shared passage goes as a whole.
+Lines are cut further at sentence ends. A passage is a run of three sentences,
+or a shorter one that is long enough in characters or makes up its whole
+document. Where a passage occurs more than once in the corpus, its first
+occurrence stays and the sentences of all later ones go; overlapping runs
+merge, so a longer shared passage goes as a whole.
 """
 
 from __future__ import annotations
@@ -13,55 +15,90 @@ from pyspark.sql import functions as F
 from ludex.sources.scratch import write_and_reread
 
 WINDOW = 3
+# From this many characters on, one or two sentences are a passage too: about 35 words.
+LONG = 200
+# A space between two sentences of a line; starting with the space itself keeps the search fast.
+SENTENCE_END = r""" (?<=[.!?…]["')\]»”’]?\s{1,3})(?=\S)"""
 
 
-def _lines(text: Column) -> Column:
-    return F.split(F.coalesce(text.cast("string"), F.lit("")), "\n")
+def _sentences(text: Column) -> Column:
+    """Every sentence of a text with the number of its line; a blank line counts as one sentence."""
+    lines = F.split(F.coalesce(text.cast("string"), F.lit("")), "\n")
+    return F.flatten(F.transform(lines, lambda line, n: F.transform(
+        F.split(line, SENTENCE_END), lambda part: F.struct(n.alias("line"), part.alias("part")))))
+
+
+def _runs(n: int) -> Column:
+    """The passages of ``n`` sentences among ``sentences``."""
+    def is_passage(i: Column) -> Column:
+        if n == WINDOW:
+            return i + n <= F.size("sentences")
+        chars = sum((F.get("sentences", i + k)["chars"] for k in range(1, n)), F.get("sentences", i)["chars"])
+        return (i + n <= F.size("sentences")) & ((F.size("sentences") == n) | (chars >= LONG))
+
+    starts = F.filter(F.transform("sentences", lambda _, i: i), is_passage)
+    return F.transform(starts, lambda i: F.slice("sentences", i + 1, n))
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """One row per run of three lines that are not blank: its 128-bit hash and the three line numbers."""
-    numbered = F.transform(_lines(F.col("text")), lambda line, i: F.struct(i.alias("i"), F.trim(line).alias("line")))
-    full = F.filter(numbered, lambda x: x["line"] != "")
-    runs = F.transform(F.sequence(F.lit(1), F.size("lines") - (WINDOW - 1)), lambda i: F.slice("lines", i, WINDOW))
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), full.alias("lines"))
-            .where(F.size("lines") >= WINDOW)
-            .select("doc_id", F.explode(runs).alias("run"))
+    """One row per passage without its blank lines: its 128-bit hash and the numbers of its sentences."""
+    numbered = F.transform(_sentences(F.col("text")), lambda x, i: F.struct(
+        i.alias("i"), F.trim(x["part"]).alias("part"), F.char_length(x["part"]).alias("chars")))
+    # An outer explode, as Spark puts a filter before an inner one that cuts up every text once more.
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+                        F.filter(numbered, lambda x: x["part"] != "").alias("sentences"))
+            .select("doc_id", F.explode_outer(F.concat(*map(_runs, range(1, WINDOW + 1)))).alias("run"))
+            .where(F.col("run").isNotNull())
             .select("doc_id", F.col("run.i").alias("positions"),
-                    F.xxhash64("run.line").alias("hash_a"), F.xxhash64(F.lit(1), "run.line").alias("hash_b")))
+                    F.xxhash64("run.part").alias("hash_a"), F.xxhash64(F.lit(1), "run.part").alias("hash_b")))
 
 
 def repeated_positions(docs: DataFrame) -> DataFrame:
-    """One row per document that repeats earlier passages: ``doc_id, positions``, the line numbers to remove from 0.
+    """One row per document that repeats earlier passages: ``doc_id, positions``, the sentences to remove from 0.
 
     The first occurrence is the one with the smallest ``doc_id``, then the
-    smallest line number.
+    smallest sentence number.
     """
-    windows = _windows(docs).withColumn("first_line", F.element_at("positions", 1))
+    windows = _windows(docs).withColumn("first_sentence", F.element_at("positions", 1))
     repeated = write_and_reread(
         windows.groupBy("hash_a", "hash_b")
-        .agg(F.min(F.struct("doc_id", "first_line")).alias("first"), F.count(F.lit(1)).alias("n"))
+        .agg(F.min(F.struct("doc_id", "first_sentence")).alias("first"), F.count(F.lit(1)).alias("n"))
         .where("n > 1").select("hash_a", "hash_b", "first"))
     later = (windows.join(repeated, ["hash_a", "hash_b"])
-             .where(F.struct("doc_id", "first_line") != F.col("first")))
+             .where(F.struct("doc_id", "first_sentence") != F.col("first")))
     return later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("positions"))).alias("positions"))
 
 
+def _joined(sentences: Column) -> Column:
+    """The text of sentences in order: a space within a line, a line break between lines."""
+    def with_gap(x: Column, i: Column) -> Column:
+        before = F.get(sentences, i - 1)["line"]
+        return F.concat(F.when(i == 0, "").when(before == x["line"], " ").otherwise("\n"), x["part"])
+
+    return F.array_join(F.transform(sentences, with_gap), "")
+
+
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
-    """The documents without passages that an earlier one has, and ``removed_lines``, how many lines went.
+    """The documents without passages that an earlier one has, and ``removed_lines``, how many lines lost text.
 
     ``docs`` needs ``doc_id`` (unique) and ``text``; its other columns are
     returned as they are, except that an own column named ``removed_lines`` is
-    replaced. Lines are compared without the spaces around them, and blank
-    lines count for nothing. Documents of fewer than three lines keep them
-    all. A null text stays null; a text of which all lines go becomes empty.
+    replaced. Sentences are compared without the spaces around them, and blank
+    lines count for nothing. One or two short sentences that others have too
+    stay, unless they are all that both documents hold. A null text stays null;
+    a text of which all sentences go becomes empty.
     """
     gone = write_and_reread(repeated_positions(docs).select(F.col("doc_id").alias("_gone_id"), "positions"))
-    left = F.filter(_lines(F.col("text")), lambda line, i: ~F.array_contains("_positions", i))
-    kept = [F.when(F.col("_positions").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text")
-            if name.lower() == "text" else F.col(f"`{name}`")
-            for name in docs.columns if name.lower() != "removed_lines"]
     gone = gone.withColumnRenamed("positions", "_positions")
     # What goes grows with the corpus, so both sides meet by id at every size.
-    return (docs.join(gone.hint("merge"), docs["doc_id"] == gone["_gone_id"], "left")
-            .select(*kept, F.coalesce(F.size("_positions"), F.lit(0)).alias("removed_lines")))
+    joined = docs.join(gone.hint("merge"), docs["doc_id"] == gone["_gone_id"], "left")
+    found = F.when(F.col("_positions").isNotNull(), _sentences(F.col("text")))
+    joined = joined.withColumn("_sentences", found)
+    everything = F.sequence(F.lit(0), F.size("_sentences") - 1)
+    left = F.transform(F.array_except(everything, "_positions"), lambda i: F.get("_sentences", i))
+    lost = F.array_distinct(F.transform("_positions", lambda i: F.get("_sentences", i)["line"]))
+    joined = joined.withColumn("_left", F.when(F.col("_positions").isNotNull(), left))
+    kept = [F.when(F.col("_positions").isNull(), F.col("text")).otherwise(_joined(F.col("_left"))).alias("text")
+            if name.lower() == "text" else F.col(f"`{name}`")
+            for name in docs.columns if name.lower() != "removed_lines"]
+    return joined.select(*kept, F.when(F.col("_positions").isNull(), 0).otherwise(F.size(lost)).alias("removed_lines"))

@@ -31,3 +31,23 @@ def test_later_passages_go(spark):
 
 def test_empty_table(spark):
     assert line_dedup.drop_repeated_passages(documents(spark, [])).collect() == []
+
+
+def cleaned(spark, texts):
+    rows = line_dedup.drop_repeated_passages(documents(spark, texts)).collect()
+    return [row["text"] for row in sorted(rows, key=lambda row: row["doc_id"])]
+
+
+def test_passages_within_lines_go(spark):
+    one = "Rain fell on the harbour. The boats stayed in. Nobody fished that day."
+    long = " ".join(f"word{i}" for i in range(60))
+    texts = [f"{one} Then it stopped.", f"A new start. {one}\nAnother end.", f"{long}\nfirst", f"Before.\n{long}\nAfter.\nEnd.",
+             "Only this. And that.", "Only this. And that.", f"{one}\n\nKept."]
+    assert cleaned(spark, texts) == [texts[0], "A new start.\nAnother end.", texts[2], "Before.\nAfter.\nEnd.",
+                                     texts[4], "", "\nKept."]
+
+
+def test_short_common_sentences_stay(spark):
+    texts = ["Thank you. See below.  The first text is about ships.", "Thank you. See below. Here we speak of trees.\nThe end.",
+             "Thank you.", "A word on birds. Thank you. See below.", "See below. Thank you.\nThe end."]
+    assert cleaned(spark, texts) == texts
