@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ludex.llm import (exact_dedup, extraction, jaccard_join, line_dedup, lm_scoring, mixing, neighbours, packing,
                        quality, url_filter)
 from ludex.llm.url_filter import Rule
-from ludex.sources.scratch import write_and_reread
 
 URL_RULES = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
              Rule("block", "net", "/es/"), Rule("block", "net", "/fr/")]
@@ -96,7 +95,7 @@ def trusted_text_likeness(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     marked = docs.join(good.hint("merge"), F.col("doc_id") == F.col("good_id"), "left")
     return lm_scoring.score_documents(
-        write_and_reread(marked.select("doc_id", "text", F.col("good_id").isNotNull().alias("is_target"))))
+        marked.select("doc_id", "text", F.col("good_id").isNotNull().alias("is_target")), lm_scoring.total_bytes(docs))
 
 
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:

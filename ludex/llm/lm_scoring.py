@@ -1,114 +1,136 @@
 """Score documents by cross-entropy difference between two language models.
 
 A target model is counted from trusted texts, a background model from the whole
-corpus. Both are trigram models over the same vocabulary, the 256 bytes of
-UTF-8, with the same smoothing. A document's score is its mean loss per byte
-under the target model less that under the background model: the lower, the
-more it reads like the trusted texts.
+corpus. Both count words and pairs of words over the same vocabulary, with the
+same smoothing. A document's score is its mean loss per word under the target
+model less that under the background model: the lower, the more it reads like
+the trusted texts.
+
+The counts grow with the corpus, so no machine holds a whole model. Documents
+are dealt into slices that fit a task; each slice counts its words and pairs.
+Ranges of keys, as many as slices, add these counts up over all slices, and each
+slice gets back the sums for its own keys. Keys and counts travel as packed
+arrays, which take half the disk of a row for each key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A trigram is a number of three bytes, so a model has at most this many entries (64 MB) however large the corpus.
-TRIGRAMS = 1 << 24
+from ludex.llm.shingles import mixed, word_hashes
+
 # How strongly a shorter context speaks where a longer one was rarely seen.
 SMOOTHING = 4.0
-SLICE = 4_000_000
-
-
-def _trigrams(text: bytes) -> np.ndarray:
-    """The number of each byte's trigram; two zero bytes stand before a text."""
-    data = np.frombuffer(b"\0\0" + text, np.uint8).astype(np.int32)
-    return (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, TRIGRAMS), np.int64)
-    waiting: tuple[list, list] = ([], [])
-    held = 0
-
-    def add() -> None:
-        for own, parts in zip(counts, waiting):
-            if parts:
-                seen, times = np.unique(np.concatenate(parts), return_counts=True)
-                own[seen] += times
-                parts.clear()
-
-    for batch in batches:
-        for text, target in zip(batch.column(0), batch.column(1).to_pylist()):
-            trigrams = _trigrams((text.as_py() or "").encode("utf-8", "replace"))
-            waiting[0].append(trigrams)
-            if target:
-                waiting[1].append(trigrams)
-            held += len(trigrams)
-            if held > SLICE:
-                add()
-                held = 0
-    add()
-    seen = np.flatnonzero(counts[0])
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0][seen]), pa.array(counts[1][seen])],
-                                     names=["trigram", "background", "target"])
-
-
-def count_trigrams(docs: DataFrame) -> DataFrame:
-    """How often each trigram occurs in all texts and in those whose ``is_target`` holds, over the whole corpus."""
-    return (docs.select(F.col("text").cast("string"), F.col("is_target"))
-            .mapInArrow(_count, "trigram long, background long, target long")
-            .groupBy("trigram").agg(F.sum("background").alias("background"), F.sum("target").alias("target")))
-
-
-def losses(trigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The loss in nats of every possible trigram's last byte after its first two."""
-    full = np.zeros(TRIGRAMS, np.float32)
-    full[trigrams] = counts
-    full = full.reshape(256, 256, 256)
-    pairs = full.sum(axis=0, dtype=np.float64)
-    singles = pairs.sum(axis=0)
-    chance = (singles + 1) / (singles.sum() + 256)
-    chance = (pairs + SMOOTHING * chance) / (pairs.sum(axis=1, keepdims=True) + SMOOTHING)
-    totals = full.sum(axis=2, keepdims=True)
-    full += (SMOOTHING * chance).astype(np.float32)
-    full /= totals + np.float32(SMOOTHING)
-    np.log(full, out=full)
-    np.negative(full, out=full)
-    return full.reshape(-1)
-
-
-def score_documents(docs: DataFrame) -> DataFrame:
+# A word never seen is taken for one of so many.
+UNSEEN_WORDS = 1 << 20
+# Bytes of text in a slice.
+SLICE = 8_000_000
+
+# Stands after the last word of each text, and so before the first of the next.
+BOUNDARY = np.uint64(1)
+# The key under which all words are counted.
+ALL_WORDS = 2
+_PLACE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit numbers as bytes, all lowest bytes first: the zeros of small numbers then lie together and compress."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(data: pa.Scalar, kind: type = np.int64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data.as_py(), np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+class _Slice:
+    """The words and pairs of some texts: ``keys`` in order, and how often each occurs in all and in target texts."""
+
+    def __init__(self, docs: pa.Table):
+        texts = [word_hashes((text.as_py() or "").encode("utf-8", "replace")) for text in docs["text"]]
+        texts = [np.append(words, BOUNDARY) if len(words) else words for words in texts]
+        self.sizes = np.array([len(words) for words in texts])
+        words = np.concatenate(texts)
+        pairs = mixed(np.roll(words, 1) * _PLACE + words)
+        keys = np.concatenate([words, pairs, np.full(len(words), ALL_WORDS, np.uint64)])
+        self.keys, self.places = np.unique(keys, return_inverse=True)
+        is_target = np.tile(np.repeat(np.array(docs["is_target"].to_pylist(), bool), self.sizes), 3)
+        self.counts = [np.bincount(places, minlength=len(self.keys)) for places in (self.places, self.places[is_target])]
+
+    def losses(self, counts: np.ndarray) -> np.ndarray:
+        """The mean loss in nats of each text's words after the word before, under a model with these counts."""
+        word, pair, total = counts[self.places].reshape(3, -1)
+        chance = (word + SMOOTHING / UNSEEN_WORDS) / (total + SMOOTHING)
+        chance = (pair + SMOOTHING * chance) / (np.roll(word, 1) + SMOOTHING)
+        texts = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        return np.bincount(texts, -np.log(chance), len(self.sizes)) / np.maximum(self.sizes, 1)
+
+
+def _add_up(counts: pa.Table) -> pa.Table:
+    """The sums over all slices of one range's counts, for each slice in the order of its keys."""
+    keys = [np.cumsum(_unpack(steps, np.uint64), dtype=np.uint64) for steps in counts["key_steps"]]
+    found, places = np.unique(np.concatenate(keys), return_inverse=True)
+    ends = np.cumsum([len(own) for own in keys])[:-1]
+    sums = {}
+    for name in ("background", "target"):
+        total = np.bincount(places, np.concatenate([_unpack(own) for own in counts[name]]), len(found)).astype(np.int64)
+        sums[name] = pa.array([_pack(own) for own in np.split(total[places], ends)], pa.binary())
+    return pa.table({"slice": counts["slice"], "key_range": counts["key_range"], **sums})
+
+
+def _score(docs: pa.Table, sums: pa.Table) -> pa.Table:
+    own = _Slice(docs)
+    losses = {name: np.zeros(len(own.sizes)) for name in ("background", "target")}
+    if sums.num_rows:  # none where no text has a word
+        sums = sums.sort_by("key_range")
+        losses = {name: own.losses(np.concatenate([_unpack(part) for part in sums[name]])) for name in losses}
+    return pa.table({"doc_id": docs["doc_id"], "n_tokens": own.sizes.astype(np.int64), "target_loss": losses["target"],
+                     "background_loss": losses["background"], "score": losses["target"] - losses["background"]})
+
+
+def count_by_slice(docs: DataFrame, ranges: int) -> DataFrame:
+    """How often each word and pair of words occurs in each slice, one row per slice and range of keys.
+
+    ``key_steps`` holds the distance of each key from the one before.
+    """
+    def count(docs: pa.Table) -> pa.Table:
+        own = _Slice(docs)
+        cuts = np.searchsorted(own.keys, np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64))
+        keys, background, target = (np.split(values, cuts) for values in (own.keys, *own.counts))
+        full = [i for i in range(ranges) if len(keys[i])]
+        return pa.table({
+            "slice": pa.array([docs["slice"][0].as_py()] * len(full), pa.int64()), "key_range": pa.array(full, pa.int64()),
+            "key_steps": pa.array([_pack(np.diff(keys[i], prepend=np.uint64(0))) for i in full], pa.binary()),
+            "background": pa.array([_pack(background[i]) for i in full], pa.binary()),
+            "target": pa.array([_pack(target[i]) for i in full], pa.binary())})
+
+    return docs.groupBy("slice").applyInArrow(
+        count, "slice long, key_range long, key_steps binary, background binary, target binary")
+
+
+def total_bytes(docs: DataFrame) -> int:
+    """The size of all texts in UTF-8."""
+    return docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+
+
+def score_documents(docs: DataFrame, text_bytes: int | None = None) -> DataFrame:
     """One row per document: ``doc_id, n_tokens, target_loss, background_loss, score``.
 
     ``docs`` needs ``doc_id``, ``text`` and ``is_target``; other columns are
     ignored. Every text counts for the background model, those with
-    ``is_target`` for the target model as well; a null mark counts as false. A
-    null or empty text has no tokens, and zero as losses and score. Without any
-    target text the target model knows nothing and finds every byte alike.
+    ``is_target`` for the target model as well; a null mark counts as false.
+    Words end at white space, A-Z count as a-z, and a text's end is one more token. A
+    text without words has no tokens, and zero as losses and score. Without any
+    target text the target model knows nothing and finds every word alike.
+    ``text_bytes`` is the size of all texts; unless given, ``docs`` is read once more for it.
     """
-    table = count_trigrams(docs).toArrow()
-    seen = table["trigram"].to_numpy()
-    models = [docs.sparkSession.sparkContext.broadcast(losses(seen, table[name].to_numpy()))
-              for name in ("target", "background")]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, background = (model.value for model in models)
-        for batch in batches:
-            rows = []
-            for text in batch.column(1):
-                trigrams = _trigrams((text.as_py() or "").encode("utf-8", "replace"))
-                n = max(len(trigrams), 1)
-                rows.append((len(trigrams), float(target[trigrams].sum(dtype=np.float64)) / n,
-                             float(background[trigrams].sum(dtype=np.float64)) / n))
-            n_tokens, near, far = (np.array(column) for column in zip(*rows)) if rows else (np.zeros(0),) * 3
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n_tokens, pa.int64()), pa.array(near, pa.float64()),
-                 pa.array(far, pa.float64()), pa.array(near - far, pa.float64())],
-                names=["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        score, "doc_id long, n_tokens long, target_loss double, background_loss double, score double")
+    slices = (total_bytes(docs) if text_bytes is None else text_bytes) // SLICE + 1
+    dealt = docs.select(
+        F.pmod(F.xxhash64("doc_id"), F.lit(slices)).alias("slice"), F.col("doc_id").cast("long").alias("doc_id"),
+        F.col("text").cast("string").alias("text"), F.coalesce("is_target", F.lit(False)).alias("is_target"))
+    sums = count_by_slice(dealt, slices).groupBy("key_range").applyInArrow(
+        _add_up, "slice long, key_range long, background binary, target binary")
+    return dealt.groupBy("slice").cogroup(sums.groupBy("slice")).applyInArrow(
+        _score, "doc_id long, n_tokens long, target_loss double, background_loss double, score double")

@@ -1,6 +1,8 @@
 import math
 from collections import Counter
 
+import pytest
+
 from ludex.llm import lm_scoring
 
 TEXTS = [("the cat sat on the mat", True), ("the dog sat on the log", True), ("zq xj zq xj kv zq", False), (None, None),
@@ -12,28 +14,28 @@ def table(spark, rows):
                                  "doc_id long, text string, is_target boolean, score string")
 
 
+def tokens(text):
+    """The words of a text between two marks for its ends."""
+    words = (text or "").split()
+    return [None, *words, None] if words else []
+
+
 def plain_loss(text, corpus):
-    """The mean loss of a text's bytes under a trigram model counted with dictionaries."""
-    triples = Counter()
-    for other in corpus:
-        data = b"\0\0" + other.encode()
-        triples.update(zip(data, data[1:], data[2:]))
-    pairs, singles, before_pair, before = Counter(), Counter(), Counter(), Counter()
-    for (a, b, c), n in triples.items():
-        pairs[b, c] += n
-        singles[c] += n
-        before_pair[a, b] += n
-        before[b] += n
-    k, total, data = lm_scoring.SMOOTHING, 0.0, b"\0\0" + text.encode()
-    for a, b, c in zip(data, data[1:], data[2:]):
-        chance = (singles[c] + 1) / (sum(singles.values()) + 256)
-        chance = (pairs[b, c] + k * chance) / (before[b] + k)
-        chance = (triples[a, b, c] + k * chance) / (before_pair[a, b] + k)
-        total -= math.log(chance)
-    return total / max(len(data) - 2, 1)
-
-
-def test_losses_match_plain_counts(spark):
+    """The mean loss of a text's words under a word pair model counted with dictionaries."""
+    words, pairs = Counter(), Counter()
+    for other in map(tokens, corpus):
+        words.update(other[1:])
+        pairs.update(zip(other, other[1:]))
+    k, total, own = lm_scoring.SMOOTHING, 0.0, tokens(text)
+    for before, word in zip(own, own[1:]):
+        chance = (words[word] + k / lm_scoring.UNSEEN_WORDS) / (sum(words.values()) + k)
+        total -= math.log((pairs[before, word] + k * chance) / (words[before] + k))
+    return total / max(len(own) - 1, 1)
+
+
+@pytest.mark.parametrize("size", [lm_scoring.SLICE, 20_000])
+def test_losses_match_plain_counts(spark, monkeypatch, size):
+    monkeypatch.setattr(lm_scoring, "SLICE", size)  # all texts in one slice, or in several
     rows = {row["doc_id"]: row for row in lm_scoring.score_documents(table(spark, TEXTS)).collect()}
     everything = [text or "" for text, _ in TEXTS]
     target = [text or "" for text, is_target in TEXTS if is_target]
@@ -46,3 +48,21 @@ def test_losses_match_plain_counts(spark):
 
 def test_empty_table(spark):
     assert lm_scoring.score_documents(table(spark, [])).collect() == []
+
+
+def test_word_order_counts(spark):
+    # The same words, and so nearly the same letters, in the order of the trusted texts and in another.
+    texts = [("red fox runs over old stone walls", True)] * 5 + [("walls stone old over runs fox red", False)] * 5
+    rows = {row["doc_id"]: row for row in lm_scoring.score_documents(table(spark, texts)).collect()}
+    assert rows[0]["n_tokens"] == 8
+    assert rows[0]["score"] < rows[5]["score"] - 1
+
+
+def test_counts_grow_with_the_corpus(spark):
+    def keys(n):
+        # Made-up words of few letters: new texts bring new pairs of words, but hardly new letters.
+        texts = [(" ".join(f"{(i * 37 + k * k) % 101:07b}" for k in range(50)), False) for i in range(n)]
+        docs = table(spark, texts).selectExpr("0L AS slice", "doc_id", "text", "is_target")
+        return lm_scoring.count_by_slice(docs, 3).selectExpr("sum(length(key_steps)) / 8").first()[0]
+
+    assert keys(40) > 3 * keys(4)
