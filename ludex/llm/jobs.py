@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.llm import (exact_dedup, extraction, jaccard_join, line_dedup, lm_scoring, mixing, neighbours, packing,
-                       quality, url_filter)
+                       quality, resampling, secrets, url_filter)
 from ludex.llm.url_filter import Rule
 
 URL_RULES = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
@@ -101,3 +101,29 @@ def trusted_text_likeness(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every document, the smallest id among those it is linked with by similar text."""
     return jaccard_join.similar_components(_table(spark, source_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document holds credentials; its source is taken for their owner.
+
+    ``spans`` lists all of them, ``base_sha256`` is a checksum of the list without random-looking runs, and
+    ``n_examples`` counts those whose value is a widely copied example.
+    """
+    found = secrets.find_secrets(_table(spark, source_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    return found.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(listed(F.filter("spans", lambda span: span["kind"] != "random")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda span: span["is_example"])).cast("long").alias("n_examples"))
+
+
+def documents_like_the_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's weight, and its rank if it is among the 5 in 100 drawn for reading like the benchmark texts."""
+    drawn = resampling.resample(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
