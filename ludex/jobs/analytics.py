@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from ludex.functions.text import title_key
 from ludex.jobs import documents as _doc_sql
-from ludex.jobs.relational import GAME_HUB_SQL, LIST_BRIDGES_SQL, REVIEW_FACT_SQL, SERIES_FACT_SQL, rel_key
+from ludex.jobs.relational import (GAME_HUB_SQL, LIST_BRIDGES_SQL, PERIOD_TOTALS_TABLE_SQL, REVIEW_FACT_SQL,
+                                   SERIES_FACT_SQL, rel_key, write_series_fact)
 from ludex.operators import analytics as an
 from ludex.operators import documents as doc
 from ludex.operators.common import broadcast_if_small, first_per_key
 from ludex.operators import profile as prof
 from ludex.operators import relational as rel
-from ludex.session import apply_settings
+from ludex.session import apply_settings, output_dir
 from ludex.sources.staged import Sources
 
 
@@ -52,6 +53,12 @@ def monthly_top_games(spark: SparkSession, source_dir: str) -> DataFrame:
     return an.top_games_per_month(an.share_of_period(m.series_fact, m.totals), 10)
 
 
+def year_in_streaming(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
+    """One year of streaming per catalogue game, read from the fact as it is stored by year."""
+    fact, totals = write_series_fact(spark, source_dir, output_dir(spark, "year_in_streaming", source_dir))
+    return an.year_in_streaming(fact, totals, year)
+
+
 def genre_monthly_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hours watched per genre and month, and the genre's share of the month."""
     m = Model(spark, source_dir)
@@ -339,3 +346,12 @@ MONTHLY_SHARE_FROM_DOCUMENTS_SQL = MONTHLY_SHARE_FROM_DOCUMENTS_SQL.format(
     games=_doc_sql.GAMES_BY_ID_CTE, series=_doc_sql.SERIES_ROWS_CLEAN_SQL, periods=_doc_sql.PERIOD_DOCUMENTS_SQL)
 PLATFORM_REVIEW_SUMMARY_SQL = PLATFORM_REVIEW_SUMMARY_SQL.format(
     reviews=_doc_sql.REVIEW_ROWS_CLEAN_SQL, unify=PLATFORM_UNIFICATION_SQL)
+
+YEAR_IN_STREAMING_SQL = f"""
+WITH fact AS ({SERIES_FACT_SQL}), totals AS ({PERIOD_TOTALS_TABLE_SQL})
+SELECT app_id, count(*)::INTEGER AS months, sum(hours_watched)::BIGINT AS hours_watched, max(peak_viewers) AS peak_viewers,
+  sum(hours_watched)::DOUBLE / nullif((SELECT sum(total_hours_watched) FROM totals WHERE year = 2021), 0)::DOUBLE AS share,
+  coalesce((SELECT sum(b.hours_watched) FROM fact b WHERE b.app_id = fact.app_id AND b.year = 2020), 0)::BIGINT
+    AS previous_hours
+FROM fact WHERE year = 2021 GROUP BY app_id
+"""

@@ -51,8 +51,12 @@ def series_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     Also writes the series rows left out (unmatched title, month not in the
     totals, repeated month) with the reason.
     """
+    return write_series_fact(spark, source_dir, output_dir(spark, "series_fact", source_dir))[0]
+
+
+def write_series_fact(spark: SparkSession, source_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write the fact, one folder for each year, and the monthly totals below ``out``; return both re-read."""
     src = Sources(spark, source_dir)
-    out = output_dir(spark, "series_fact", source_dir)
     # The hub and totals are written once: both outputs read them, and title keys shared
     # by many games are counted on the written hub and joined map-side.
     static = write_tables({f"{out}/game": rel.build_hub(src.catalog_rows),
@@ -62,7 +66,7 @@ def series_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     written = write_tables({f"{out}/twitch_month": rel.build_series_fact(src.stream_months, hub, totals, hot),
                             f"{out}/dropped": rel.series_fact_dropped(src.stream_months, hub, totals)},
                            partition_by={f"{out}/twitch_month": "year"})
-    return written[f"{out}/twitch_month"]
+    return written[f"{out}/twitch_month"], totals
 
 
 def review_fact(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -73,6 +73,12 @@ def read_preprocessed(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]
     }
 
 
+def read_games(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The games set, read back with the fields of each game parsed."""
+    lines = spark.read.text(f"{out_dir}/games").withColumn("head", F.from_json("value", "_id bigint, name_normalized string"))
+    return doc.with_game_fields(lines.select("head.*", F.col("value").alias("game")))
+
+
 def document_model_load(spark: SparkSession, objects: DataFrame, series: DataFrame, totals: DataFrame,
                         reviews: DataFrame, out_dir: str) -> DataFrame:
     """Preprocess, build, validate and upsert both document tables; return document counts."""

@@ -2,17 +2,15 @@
 
 Parquet files cannot be updated in place, and Spark must never overwrite a path
 it is reading. An upsert therefore writes its rows to a new folder and then
-records, in a small ``_committed`` table, which folders make up the new version.
-Rows are dealt into buckets by key, and only buckets that the upsert touches are
-written anew; the new version shares the others' files with the one before.
-Readers take the highest recorded version, so a version whose write broke off
-is never read, and the previous one stays untouched.
+records the new version in a small ``_committed`` table. Readers take the
+highest recorded version, so a version whose write broke off is never read, and
+the previous one stays untouched.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -62,56 +60,71 @@ def merge_replace(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     return target.join(source.select(*keys).distinct(), list(keys), "left_anti").unionByName(source)
 
 
-# One row for each folder of a version; ``bucket`` and ``layout`` are null for a version written whole.
-COMMITTED_SCHEMA = "version bigint, bucket int, folder string, layout string, committed_at timestamp"
+class Versions:
+    """The committed versions below a folder, each a sub-folder that is never changed."""
 
-
-class VersionedTable:
-    """A Parquet table kept as versions, each a set of folders that are never changed.
-
-    ``buckets`` sets how finely upserts rewrite: a bucket is the least that one rewrites.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
 
-    def latest_version(self, below: int | None = None) -> int | None:
-        """The highest committed version (optionally below ``below``), or None when there is none."""
+    def latest(self, below: int | None = None) -> Row | None:
+        """``version, folder`` of the highest committed version (optionally below ``below``), or None."""
         try:
-            versions = self._committed()
-            if below is not None:
-                versions = versions.where(F.col("version") < below)
-            return versions.agg(F.max("version").alias("v")).first()["v"]
+            committed = self.spark.read.schema("version bigint, folder string, committed_at timestamp").parquet(
+                f"{self.root}/_committed")
         except AnalysisException:
             return None
+        if below is not None:
+            committed = committed.where(F.col("version") < below)
+        return committed.orderBy(F.desc("version"), F.desc("committed_at")).first()
+
+    def next_version(self) -> int:
+        last = self.latest()
+        return last["version"] + 1 if last else 1
+
+    def new_folder(self, version: int) -> str:
+        """A path that no earlier attempt at ``version`` has used."""
+        return f"{self.root}/version={version}/{uuid.uuid4().hex}"
+
+    def commit(self, version: int, folder: str) -> int:
+        """Make ``folder`` the content of ``version``; readers see it from here on."""
+        row = self.spark.createDataFrame([(version, folder)], "version bigint, folder string")
+        row.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/_committed")
+        return version
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/version={version}"
 
-    def read(self, version: int | None) -> DataFrame | None:
-        """The rows of ``version``; None reads nothing."""
-        return None if version is None else self._rows(self._folders(version))
+class VersionedTable:
+    """A Parquet table kept as versions; every upsert writes the whole table anew and then switches to it."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.versions = Versions(spark, root)
+
+    def latest_version(self) -> int | None:
+        """The highest committed version, or None when there is none."""
+        last = self.versions.latest()
+        return last and last["version"]
 
-    def current(self) -> DataFrame | None:
-        """The rows of the highest committed version, or None for a new table."""
-        return self.read(self.latest_version())
+    def current(self, below: int | None = None) -> DataFrame | None:
+        """The rows of the highest committed version (optionally below ``below``), or None for a new table."""
+        last = self.versions.latest(below)
+        return last and self.spark.read.parquet(last["folder"])
 
     def commit(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as a new version (the next one unless given) and return its number.
 
         Writing a given version again replaces it, so a retried batch is idempotent.
         """
-        version = self._number(version)
-        folder = self._new_folder(version)
-        df.write.parquet(f"{self.root}/{folder}")
-        return self._record(version, [(None, folder)], None)
+        version = self.versions.next_version() if version is None else version
+        folder = self.versions.new_folder(version)
+        df.write.parquet(folder)
+        return self.versions.commit(version, folder)
 
     def upsert(self, source: DataFrame, keys: Sequence[str], version: int | None = None) -> int:
         """Replace matching rows whole and insert the rest, as a new version."""
-        return self._merge(source, keys, version,
-                           lambda base: source if base is None else merge_replace(base, source, keys))
+        base = self.current(below=version)
+        return self.commit(source if base is None else merge_replace(base, source, keys), version)
 
     def upsert_first(self, batch: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                      version: int) -> int:
@@ -120,61 +133,5 @@ class VersionedTable:
         The result does not depend on the order batches arrive in, so a stream
         can be replayed or delivered out of order and still converge.
         """
-        return self._merge(batch, keys, version, lambda base: first_per_key(
-            batch if base is None else base.unionByName(batch), keys, order))
-
-    def _merge(self, source: DataFrame, keys: Sequence[str], version: int | None,
-               combine: Callable[[DataFrame | None], DataFrame]) -> int:
-        """Commit ``combine`` of the stored rows and ``source``, writing only buckets that hold a key of ``source``."""
-        base = self.latest_version(below=version)
-        if base is None:
-            return self.commit(combine(None), version)
-        version = self._number(version)
-        folders = self._folders(base)
-        layout = f"{self.buckets} by {', '.join(keys)}"
-        bucket = F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in keys]), F.lit(self.buckets)).cast("int")
-        source.persist()
-        try:
-            touched = source.select(bucket.alias("bucket"))
-            same_layout = folders[0]["layout"] == layout
-            if not same_layout:
-                touched = touched.union(self._rows(folders).select(bucket))
-            touched = {row["bucket"] for row in touched.distinct().collect()}
-            if not touched:
-                return self._record(version, [(f["bucket"], f["folder"]) for f in folders], folders[0]["layout"])
-            kept = [f for f in folders if same_layout and f["bucket"] not in touched]
-            rows = combine(self._rows([f for f in folders if f not in kept]))
-            folder = self._new_folder(version)
-            rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(
-                f"{self.root}/{folder}")
-        finally:
-            source.unpersist()
-        return self._record(version, [(f["bucket"], f["folder"]) for f in kept]
-                            + [(b, f"{folder}/_bucket={b}") for b in sorted(touched)], layout)
-
-    def _committed(self) -> DataFrame:
-        return self.spark.read.schema(COMMITTED_SCHEMA).parquet(f"{self.root}/_committed")
-
-    def _number(self, version: int | None) -> int:
-        return (self.latest_version() or 0) + 1 if version is None else version
-
-    def _new_folder(self, version: int) -> str:
-        """A folder, relative to the root, that no earlier attempt at ``version`` has used."""
-        return f"version={version}/{uuid.uuid4().hex}"
-
-    def _folders(self, version: int) -> list[Row]:
-        """The folders of ``version`` as its last commit recorded them, at most one for each bucket."""
-        rows = self._committed().where(F.col("version") == version).collect()
-        last = max(row["committed_at"] for row in rows)
-        return [row for row in rows if row["committed_at"] == last]
-
-    def _rows(self, folders: list[Row]) -> DataFrame | None:
-        return self.spark.read.parquet(*[f"{self.root}/{f['folder']}" for f in folders]) if folders else None
-
-    def _record(self, version: int, folders: list[tuple[int | None, str]], layout: str | None) -> int:
-        """Make ``folders`` the content of ``version``; readers see the version from here on."""
-        rows = self.spark.createDataFrame([(version, *folder, layout) for folder in folders],
-                                          "version bigint, bucket int, folder string, layout string")
-        rows.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_committed")
-        return version
+        base = self.current(below=version)
+        return self.commit(first_per_key(batch if base is None else base.unionByName(batch), keys, order), version)

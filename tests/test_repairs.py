@@ -40,7 +40,7 @@ def test_a_version_that_broke_off_is_not_read(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "table"))
     assert table.latest_version() is None
     table.commit(spark.range(10).toDF("k"))
-    spark.range(3).toDF("k").write.parquet(table.version_path(2))  # written, but never committed
+    spark.range(3).toDF("k").write.parquet(table.versions.new_folder(2))  # written, but never committed
     assert table.latest_version() == 1 and table.current().count() == 10
     table.upsert(spark.range(9, 12).toDF("k"), ["k"])
     assert sorted(row["k"] for row in table.current().collect()) == list(range(12))
@@ -54,18 +54,10 @@ def test_literal_lists_hold_only_strings(spark):
     assert got == cases
 
 
-def test_an_upsert_writes_only_the_buckets_it_touches(spark, tmp_path):
+def test_a_retried_version_replaces_its_first_attempt(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "table"))
-    table.upsert(spark.range(1000).selectExpr("id AS k", "'old' AS v"), ["k"])
-    table.upsert(spark.range(1000, 1100).selectExpr("id AS k", "'old' AS v"), ["k"])
-    before = set(table.current().inputFiles())
-    table.upsert(spark.createDataFrame([(5, "new"), (2000, "new")], "k long, v string"), ["k"])
-    after = set(table.current().inputFiles())
-    assert 1 <= len(after - before) <= 2 and len(after & before) >= len(before) - 2 > 0
-    want = {**dict.fromkeys(range(1100), "old"), 5: "new", 2000: "new"}
-    assert sorted(map(tuple, table.current().collect())) == sorted(want.items())
-    table.upsert(table.current().limit(0), ["k"])
-    assert set(table.current().inputFiles()) == after
-    # Other keys deal the rows anew.
-    table.upsert(spark.createDataFrame([(7, "new")], "k long, v string"), ["v"])
-    assert table.current().where("v = 'new'").count() == 1 and table.current().count() == 1100
+    table.upsert(spark.createDataFrame([(1, "old"), (2, "old")], "k long, v string"), ["k"], version=1)
+    table.upsert(spark.createDataFrame([(2, "half")], "k long, v string"), ["k"], version=2)
+    table.upsert(spark.createDataFrame([(3, "new")], "k long, v string"), ["k"], version=2)
+    assert table.latest_version() == 2
+    assert sorted(map(tuple, table.current().collect())) == [(1, "old"), (2, "old"), (3, "new")]

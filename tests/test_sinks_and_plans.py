@@ -30,7 +30,7 @@ def test_versioned_table_switches_and_reruns(spark):
     assert sorted(tuple(r) for r in table.current().collect()) == [(1, "a"), (2, "B"), (3, "C")]
     table.upsert(batch, ["k"])
     assert sorted(tuple(r) for r in table.current().collect()) == [(1, "a"), (2, "B"), (3, "C")]
-    assert sorted(tuple(r) for r in table.read(1).collect()) == [(1, "a"), (2, "b")]
+    assert sorted(tuple(r) for r in table.current(below=2).collect()) == [(1, "a"), (2, "b")]
 
 
 def test_upsert_first_is_order_independent(spark):
