@@ -90,12 +90,8 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trusted_text_likeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much each document reads like those labelled good, by two language models of the whole corpus."""
-    good = (_table(spark, source_dir, "labels").where("quality = 1")
-            .select(F.col("doc_id").alias("good_id")).distinct())
-    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
-    marked = docs.join(good.hint("merge"), F.col("doc_id") == F.col("good_id"), "left")
-    return lm_scoring.score_documents(
-        marked.select("doc_id", "text", F.col("good_id").isNotNull().alias("is_target")), lm_scoring.total_bytes(docs))
+    good = _table(spark, source_dir, "labels").where("quality = 1").select("doc_id")
+    return lm_scoring.score_documents(_table(spark, source_dir, "documents").select("doc_id", "text"), good)
 
 
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:

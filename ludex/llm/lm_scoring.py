@@ -46,7 +46,7 @@ def _unpack(data: pa.Scalar, kind: type = np.int64) -> np.ndarray:
 
 
 class _Slice:
-    """The words and pairs of some texts: ``keys`` in order, and how often each occurs in all and in target texts."""
+    """The words and pairs of some texts: ``keys`` in order, and how often each occurs in all texts."""
 
     def __init__(self, docs: pa.Table):
         texts = [word_hashes((text.as_py() or "").encode("utf-8", "replace")) for text in docs["text"]]
@@ -56,8 +56,11 @@ class _Slice:
         pairs = mixed(np.roll(words, 1) * _PLACE + words)
         keys = np.concatenate([words, pairs, np.full(len(words), ALL_WORDS, np.uint64)])
         self.keys, self.places = np.unique(keys, return_inverse=True)
-        is_target = np.tile(np.repeat(np.array(docs["is_target"].to_pylist(), bool), self.sizes), 3)
-        self.counts = [np.bincount(places, minlength=len(self.keys)) for places in (self.places, self.places[is_target])]
+
+    def counts(self, texts: np.ndarray | None = None) -> np.ndarray:
+        """How often each key occurs in all texts, or in those marked in ``texts``."""
+        places = self.places if texts is None else self.places[np.tile(np.repeat(texts, self.sizes), 3)]
+        return np.bincount(places, minlength=len(self.keys))
 
     def losses(self, counts: np.ndarray) -> np.ndarray:
         """The mean loss in nats of each text's words after the word before, under a model with these counts."""
@@ -90,15 +93,19 @@ def _score(docs: pa.Table, sums: pa.Table) -> pa.Table:
                      "background_loss": losses["background"], "score": losses["target"] - losses["background"]})
 
 
-def count_by_slice(docs: DataFrame, ranges: int) -> DataFrame:
+def count_by_slice(docs: DataFrame, targets: DataFrame, ranges: int) -> DataFrame:
     """How often each word and pair of words occurs in each slice, one row per slice and range of keys.
 
+    ``targets`` holds the ``doc_id`` of the target texts, dealt into the same slices.
     ``key_steps`` holds the distance of each key from the one before.
     """
-    def count(docs: pa.Table) -> pa.Table:
+    def count(docs: pa.Table, targets: pa.Table) -> pa.Table:
+        if not docs.num_rows:  # ids without a document
+            return docs_without_words
         own = _Slice(docs)
+        is_target = np.isin(docs["doc_id"], targets["doc_id"]) if targets.num_rows else np.zeros(docs.num_rows, bool)
         cuts = np.searchsorted(own.keys, np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64))
-        keys, background, target = (np.split(values, cuts) for values in (own.keys, *own.counts))
+        keys, background, target = (np.split(values, cuts) for values in (own.keys, own.counts(), own.counts(is_target)))
         full = [i for i in range(ranges) if len(keys[i])]
         return pa.table({
             "slice": pa.array([docs["slice"][0].as_py()] * len(full), pa.int64()), "key_range": pa.array(full, pa.int64()),
@@ -106,7 +113,10 @@ def count_by_slice(docs: DataFrame, ranges: int) -> DataFrame:
             "background": pa.array([_pack(background[i]) for i in full], pa.binary()),
             "target": pa.array([_pack(target[i]) for i in full], pa.binary())})
 
-    return docs.groupBy("slice").applyInArrow(
+    docs_without_words = pa.table({name: pa.array([], kind) for name, kind in (
+        ("slice", pa.int64()), ("key_range", pa.int64()), ("key_steps", pa.binary()), ("background", pa.binary()),
+        ("target", pa.binary()))})
+    return docs.groupBy("slice").cogroup(targets.groupBy("slice")).applyInArrow(
         count, "slice long, key_range long, key_steps binary, background binary, target binary")
 
 
@@ -115,22 +125,22 @@ def total_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
 
 
-def score_documents(docs: DataFrame, text_bytes: int | None = None) -> DataFrame:
+def score_documents(docs: DataFrame, targets: DataFrame, text_bytes: int | None = None) -> DataFrame:
     """One row per document: ``doc_id, n_tokens, target_loss, background_loss, score``.
 
-    ``docs`` needs ``doc_id``, ``text`` and ``is_target``; other columns are
-    ignored. Every text counts for the background model, those with
-    ``is_target`` for the target model as well; a null mark counts as false.
+    ``docs`` needs ``doc_id`` and ``text``, ``targets`` the ``doc_id`` of each trusted text; other columns are
+    ignored. Every text counts for the background model, trusted ones for the target model as well.
     Words end at white space, A-Z count as a-z, and a text's end is one more token. A
     text without words has no tokens, and zero as losses and score. Without any
     target text the target model knows nothing and finds every word alike.
     ``text_bytes`` is the size of all texts; unless given, ``docs`` is read once more for it.
     """
     slices = (total_bytes(docs) if text_bytes is None else text_bytes) // SLICE + 1
-    dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(slices)).alias("slice"), F.col("doc_id").cast("long").alias("doc_id"),
-        F.col("text").cast("string").alias("text"), F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    sums = count_by_slice(dealt, slices).groupBy("key_range").applyInArrow(
+    own_slice = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(slices)).alias("slice")
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    # The ids go to the texts, so that the texts are shuffled only once.
+    dealt = docs.select(own_slice, doc_id, F.col("text").cast("string").alias("text"))
+    sums = count_by_slice(dealt, targets.select(own_slice, doc_id), slices).groupBy("key_range").applyInArrow(
         _add_up, "slice long, key_range long, background binary, target binary")
     return dealt.groupBy("slice").cogroup(sums.groupBy("slice")).applyInArrow(
         _score, "doc_id long, n_tokens long, target_loss double, background_loss double, score double")

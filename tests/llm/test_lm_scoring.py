@@ -14,6 +14,11 @@ def table(spark, rows):
                                  "doc_id long, text string, is_target boolean, score string")
 
 
+def score(spark, rows):
+    docs = table(spark, rows)
+    return lm_scoring.score_documents(docs, docs.where("is_target")).collect()
+
+
 def tokens(text):
     """The words of a text between two marks for its ends."""
     words = (text or "").split()
@@ -36,7 +41,7 @@ def plain_loss(text, corpus):
 @pytest.mark.parametrize("size", [lm_scoring.SLICE, 20_000])
 def test_losses_match_plain_counts(spark, monkeypatch, size):
     monkeypatch.setattr(lm_scoring, "SLICE", size)  # all texts in one slice, or in several
-    rows = {row["doc_id"]: row for row in lm_scoring.score_documents(table(spark, TEXTS)).collect()}
+    rows = {row["doc_id"]: row for row in score(spark, TEXTS)}
     everything = [text or "" for text, _ in TEXTS]
     target = [text or "" for text, is_target in TEXTS if is_target]
     for i in (0, 1, 2, 5, 7):
@@ -47,13 +52,13 @@ def test_losses_match_plain_counts(spark, monkeypatch, size):
 
 
 def test_empty_table(spark):
-    assert lm_scoring.score_documents(table(spark, [])).collect() == []
+    assert score(spark, []) == []
 
 
 def test_word_order_counts(spark):
     # The same words, and so nearly the same letters, in the order of the trusted texts and in another.
     texts = [("red fox runs over old stone walls", True)] * 5 + [("walls stone old over runs fox red", False)] * 5
-    rows = {row["doc_id"]: row for row in lm_scoring.score_documents(table(spark, texts)).collect()}
+    rows = {row["doc_id"]: row for row in score(spark, texts)}
     assert rows[0]["n_tokens"] == 8
     assert rows[0]["score"] < rows[5]["score"] - 1
 
@@ -62,7 +67,7 @@ def test_counts_grow_with_the_corpus(spark):
     def keys(n):
         # Made-up words of few letters: new texts bring new pairs of words, but hardly new letters.
         texts = [(" ".join(f"{(i * 37 + k * k) % 101:07b}" for k in range(50)), False) for i in range(n)]
-        docs = table(spark, texts).selectExpr("0L AS slice", "doc_id", "text", "is_target")
-        return lm_scoring.count_by_slice(docs, 3).selectExpr("sum(length(key_steps)) / 8").first()[0]
+        docs = table(spark, texts).selectExpr("0L AS slice", "doc_id", "text")
+        return lm_scoring.count_by_slice(docs, spark.createDataFrame([(0, 0)], "slice long, doc_id long"), 3).selectExpr("sum(length(key_steps)) / 8").first()[0]
 
     assert keys(40) > 3 * keys(4)
