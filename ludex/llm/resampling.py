@@ -160,9 +160,10 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, seed: int = 4
     head = frequent_features(docs)
     gains = bucket_gains(bucket_totals(docs, head), bucket_totals(target, head))
     can_be_drawn = F.col("n_words") >= LEAST_WORDS
+    # Written first, because a sort reads its input twice.
+    weighed = write_and_reread(weigh(docs, gains, head).withColumn("score", F.col("weight") + noise(seed)))
     ordered = write_and_reread(
-        weigh(docs, gains, head).withColumn("score", F.col("weight") + noise(seed))
-        .orderBy(can_be_drawn.desc(), F.desc("score"), "doc_id").withColumn("place", F.monotonically_increasing_id()))
+        weighed.orderBy(can_be_drawn.desc(), F.desc("score"), "doc_id").withColumn("place", F.monotonically_increasing_id()))
     # The upper bits of a place number the task, the lower 33 bits the row within it.
     task = F.shiftright("place", 33)
     tasks = ordered.groupBy(task.alias("task")).agg(F.count("*").alias("rows"), F.count_if(can_be_drawn).alias("candidates"))
