@@ -79,7 +79,7 @@ def review_embedding(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     games = _games(spark, source_dir).select("_id", "name_normalized")
     reviews = doc.reviews_by_key(doc.clean_review_rows(src.critic_reviews))
-    return doc.embed(games, reviews, "metacritic").select("_id", "metacritic")
+    return doc.embed(games, reviews).select("_id", "metacritic")
 
 
 def timeline_embedding(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def timeline_embedding(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     games = _games(spark, source_dir).select("_id", "name_normalized")
     timeline = doc.timeline_by_key(doc.clean_series_rows(src.stream_months))
-    return doc.embed(games, timeline, "twitch_timeline").select("_id", "twitch_timeline")
+    return doc.embed(games, timeline).select("_id", "twitch_timeline")
 
 
 def games_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,8 +101,7 @@ def document_array_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lengths of each JSON game's list fields and embedded arrays."""
     src = Sources(spark, source_dir)
     games = _games(spark, source_dir)
-    with_timeline = doc.embed_count(games, doc.clean_series_rows(src.stream_months), "timeline")
-    both = doc.embed_count(with_timeline, doc.clean_review_rows(src.critic_reviews), "reviews")
+    both = doc.embed_counts(games, doc.clean_series_rows(src.stream_months), doc.clean_review_rows(src.critic_reviews))
     return both.select("_id", *doc.array_lengths(F.col("g")), "timeline", "reviews")
 
 

@@ -70,8 +70,7 @@ def csv_documents(catalog: DataFrame, series: DataFrame, reviews: DataFrame,
     clean_reviews = doc.clean_review_rows(reviews).withColumn("release_date", iso_date(F.col("release_date")))
     timeline = doc.timeline_by_key(doc.clean_series_rows(series)).withColumn(
         "twitch_timeline", F.slice("twitch_timeline", 1, timeline_months))
-    with_t = doc.embed(base, timeline, "twitch_timeline")
-    return doc.embed(with_t, doc.reviews_by_key(clean_reviews), "metacritic")
+    return doc.embed(base, doc.side_by_side(timeline, doc.reviews_by_key(clean_reviews)))
 
 
 def csv_prototype_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -232,33 +232,41 @@ def empty_array_like(col: str, df: DataFrame) -> Column:
     return F.coalesce(F.col(col), F.array().cast(df.schema[col].dataType))
 
 
-def embed(games: DataFrame, children: DataFrame, name: str, hot_title_keys: list | None = None) -> DataFrame:
-    """Left-nest a per-key child array into the games; no match gives ``[]``.
+def side_by_side(first: DataFrame, second: DataFrame) -> DataFrame:
+    """What both frames hold for each title key, in one row."""
+    return first.join(second, "name_normalized", "full_outer")
+
+
+def embed(games: DataFrame, children: DataFrame, hot_title_keys: list | None = None) -> DataFrame:
+    """Left-nest the child arrays of each title key into the games; no match gives ``[]``.
 
     ``hot_title_keys`` (keys shared by many games) join map-side against a
     broadcast of their arrays instead of meeting in one partition. Without them
     the arrays are written first: a join can split the games of a crowded title
-    at run time only where its other side comes straight from a shuffle.
+    at run time only where both its sides come straight from a shuffle. For the
+    same reason several arrays are put side by side and joined at once, as a
+    second join would take the games as the first one left them.
     """
     if hot_title_keys is None:
         children = write_and_reread(children)
     joined = join_splitting_hot_keys(games, children, "name_normalized", hot_title_keys or [], how="left")
-    return joined.withColumn(name, empty_array_like(name, joined))
+    return joined.withColumns({name: empty_array_like(name, joined) for name in children.columns if name != "name_normalized"})
+
 
+def embed_counts(games: DataFrame, timeline: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The lengths that the arrays of these rows would have in each game, without building them."""
+    def count(rows: DataFrame, name: str) -> DataFrame:
+        return rows.where("name_normalized != ''").groupBy("name_normalized").agg(F.count("*").cast("int").alias(name))
 
-def embed_count(games: DataFrame, rows: DataFrame, name: str) -> DataFrame:
-    """The length that the array of ``rows`` would have in each game, without building it."""
-    counts = write_and_reread(rows.where(F.col("name_normalized") != "").groupBy("name_normalized")
-                              .agg(F.count("*").cast("int").alias(name)))
-    return games.join(counts, "name_normalized", "left").withColumn(name, F.coalesce(name, F.lit(0)))
+    counts = write_and_reread(side_by_side(count(timeline, "timeline"), count(reviews, "reviews")))
+    return games.join(counts, "name_normalized", "left").fillna(0, ["timeline", "reviews"])
 
 
 def build_games_documents(games: DataFrame, series_clean: DataFrame, reviews_clean: DataFrame,
                           hot_title_keys: list | None = None) -> DataFrame:
     """One nested document per game (input: one keyed game per _id)."""
     g, flags = F.col("g"), F.col("flags")
-    with_children = embed(embed(games, timeline_by_key(series_clean), "twitch_timeline", hot_title_keys),
-                          reviews_by_key(reviews_clean), "metacritic", hot_title_keys)
+    with_children = embed(games, side_by_side(timeline_by_key(series_clean), reviews_by_key(reviews_clean)), hot_title_keys)
     sc = {k: v.alias(k) for k, v in scalar_field_map(g).items()}
     lists = {k: v.alias(k) for k, v in list_field_map(g).items()}
     windows, mac, linux = platform_flags(g, flags)

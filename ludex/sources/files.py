@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ludex.operators import documents as doc
 from ludex.operators import profile as prof
 from ludex.session import apply_settings
+from ludex.sources.scratch import write_and_reread
 
 
 def string_schema(columns: Sequence[str]) -> StructType:
@@ -77,14 +78,51 @@ def detect_encoding(spark: SparkSession, path: str) -> DataFrame:
     return prof.detect_encoding(lines)
 
 
+def _total_before(pieces: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all earlier pieces of the file.
+
+    Pieces are summed up within each part of a file, and the parts' sums, one row each, over the file.
+    """
+    def earlier(window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    pieces = pieces.withColumn("_value", value)
+    parts = pieces.groupBy("file", "part").agg(F.sum("_value").alias("_sum")).select(
+        "file", "part", F.coalesce(F.sum("_sum").over(earlier(Window.partitionBy("file").orderBy("part"))), F.lit(0))
+        .alias("_start"))
+    within = F.coalesce(F.sum("_value").over(earlier(Window.partitionBy("file", "part").orderBy("place"))), F.lit(0))
+    return (pieces.withColumn("_within", within).join(parts, ["file", "part"])
+            .withColumn(name, F.col("_start") + F.col("_within")).drop("_value", "_within", "_start"))
+
+
 def read_keyed_json(spark: SparkSession, path: str) -> DataFrame:
     """Files each holding one JSON object keyed by id, as (chunk_id, _id, game) rows.
 
-    Each file is read whole as one text value (one task per file), so a single
-    huge object does not spread across executors: split large exports into
-    several files, or stage them once. Non-integer keys are dropped.
+    Files of any size are read in parallel. They are cut at every closing
+    brace; running totals of quotes and braces then tell which pieces lie inside
+    a text and where an entry of the outer object ends. Only the pieces of one
+    entry are ever put together. Non-integer keys are dropped.
     """
     apply_settings(spark)
-    bodies = spark.read.option("wholetext", True).text(path).select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("chunk_id"), F.col("value").alias("body"))
-    return doc.explode_keyed_objects(bodies)
+    pieces = write_and_reread(spark.read.option("lineSep", "}").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("piece")))
+    plain = F.regexp_replace("piece", r"(?s)\\.", "")  # without escaped characters
+    quotes = F.char_length(plain) - F.char_length(F.replace(plain, F.lit('"'), F.lit("")))
+    pieces = _total_before(pieces, quotes, "quotes_before")
+    begins_in_text, ends_in_text = F.col("quotes_before") % 2 == 1, (F.col("quotes_before") + quotes) % 2 == 1
+    outside = F.regexp_replace(F.concat(F.when(begins_in_text, '"').otherwise(""), plain), '"[^"]*("|$)', "")
+    opened = F.char_length(F.regexp_replace(outside, r"[^{]", ""))
+    pieces = (pieces.withColumn("closes", ~ends_in_text)
+              .withColumn("deeper", opened - F.col("closes").cast("int")))
+    pieces = _total_before(pieces, F.col("deeper"), "depth_before")
+    ends_entry = F.col("closes") & (F.col("depth_before") + F.col("deeper") == 1)
+    pieces = _total_before(pieces.withColumn("ends_entry", ends_entry), F.col("ends_entry").cast("int"), "entry")
+    # What follows the outer object is left out, and so is its own closing brace.
+    is_inside = (F.col("depth_before") > 0) | (F.col("quotes_before") == 0) & (F.col("entry") == 0)
+    closing = F.when(F.col("depth_before") + F.col("deeper") > 0, "}").otherwise("")
+    entries = (pieces.where(is_inside).groupBy("file", "entry")
+               .agg(F.array_sort(F.collect_list(F.struct("part", "place", F.concat("piece", closing).alias("text")))).alias("found")))
+    body = F.regexp_replace(F.array_join("found.text", ""), r"^[\s\x{FEFF}]*[{,]", "")
+    return doc.explode_keyed_objects(entries.select(
+        F.xxhash64("file").alias("chunk_id"), F.concat(F.lit("{"), body, F.lit("}")).alias("body")))

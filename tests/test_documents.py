@@ -1,6 +1,7 @@
 import pytest
 
 from ludex.jobs import documents as jobs
+from ludex.operators import documents as doc
 from tests.support import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -37,3 +38,34 @@ def test_document_rule_violations(spark, request, which):
     folder = request.getfixturevalue(which)
     got = rows_of_spark(quality.document_rule_violations(spark, folder))
     assert_same_rows(got, rows_of_duck(duck(folder), jobs.DOCUMENT_RULE_VIOLATIONS_SQL), "document_rule_violations")
+
+
+def test_games_documents_hold_every_element_and_field(spark, medium_dir):
+    def rows(job):
+        return [row.asDict(True) for row in job(spark, medium_dir).collect()]
+
+    def by_title(job, fields, order):
+        """The rows of each title key as lists of elements, in the order of ``order`` with nulls first."""
+        found = {}
+        for row in sorted(rows(job), key=lambda row: [(row[name] is not None, row[name] or 0) for name in order]):
+            found.setdefault(row["name_normalized"], []).append({name: row[name] for name in fields})
+        return found | {"": []}
+
+    months = by_title(jobs.series_rows_clean, doc.TIMELINE_FIELDS, ["year", "month", "row_no"])
+    reviews = by_title(jobs.review_rows_clean, doc.REVIEW_ELEMENT_FIELDS, ["row_no"])
+    first = {}
+    for job in (jobs.keyed_json_games, jobs.document_scalar_fields, jobs.document_list_fields, jobs.platform_flags_from_json):
+        for row in sorted(rows(job), key=lambda row: -row["chunk_id"]):
+            first.setdefault(row["_id"], {}).update(row)
+    documents = rows(jobs.games_documents)
+    assert len(documents) == len(first)
+    for document in documents:
+        game = first[document["_id"]]
+        assert document["twitch_timeline"] == months.get(game["name_normalized"], [])
+        assert document["metacritic"] == reviews.get(game["name_normalized"], [])
+        flat = {**document, **document["platforms"], **document["steam_scores"], **document["playtime_min"], **document["languages"]}
+        compared = set(flat) & set(game)
+        assert {name: flat[name] for name in compared} == {name: game[name] for name in compared}
+        assert set(flat) - compared == {"release_date", "owners", "platforms", "steam_scores", "playtime_min", "languages",
+                                        "metacritic", "twitch_timeline"}
+    assert sum(len(document["twitch_timeline"]) > 1 for document in documents) > 3

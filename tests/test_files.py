@@ -1,5 +1,6 @@
 """File readers against the staging of the same bytes held as raw lines (a round trip)."""
 
+import json
 import os
 import tempfile
 
@@ -79,6 +80,28 @@ def test_keyed_json_files(spark, medium_dir):
     assert got == want
 
 
+def test_one_large_keyed_json_file_is_read_in_parallel(spark, tmp_path):
+    games = {str(i): {"name": f"G{i} }} {{ \" \\", "tags": {"a}": i, "b": {}}, "list": [{"x": "}"}, "é\n"]} for i in range(400)}
+    games |= {"abc": {"name": "no number"}, "500": 7, "501": "te}xt", "502": {}, "503": None}
+    paths = {"compact.json": json.dumps(games), "indented.json": "\ufeff" + json.dumps(games, indent=2, ensure_ascii=False) + "\n",
+             "empty.json": "{}", "last.json": '{"7": {"a": 1}, "8": 5}'}
+    for name, text in paths.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        assert spark.read.option("lineSep", "}").text(str(tmp_path / "compact.json")).rdd.getNumPartitions() > 5
+        for name, text in paths.items():
+            got = files.read_keyed_json(spark, str(tmp_path / name)).collect()
+            want = {int(key): game for key, game in json.loads(text.lstrip("\ufeff")).items() if key.isdigit()}
+            assert len(got) == len(want), name
+            for row in got:
+                game = want[row["_id"]]
+                assert row["game"] == game if isinstance(game, str) or game is None else json.loads(row["game"]) == game
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_inferred_csv_reader(spark, medium_dir):
     paths = write_files(medium_dir)
     totals = [p for n, p in paths.items() if n.endswith("Twitch_global_data.csv")][0]
