@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, source_dir)`` and returns a DataFrame that is
 written as Parquet before the next stage reads it, so a stage never repeats
-another's work and a run survives lost executors.
+another's work and a run survives lost executors. A null text counts as empty,
+an empty table gives an empty result, and further columns keep their values
+up to the last stage, whatever their names.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ludex.llm import exact_dedup, jaccard_join, jobs, mixing, packing, quality
+from ludex.operators.common import unused_name
 from ludex.sources.scratch import write_and_reread
 
 
@@ -30,7 +33,7 @@ def drop_similar_texts(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def mix_evenly(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeat documents so that every source has the same expected share, and shuffle them."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    return mixing.mix_sources(docs, number=unused_name(docs, "copy")).select([f"`{name}`" for name in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

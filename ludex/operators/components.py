@@ -15,7 +15,9 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     larger neighbours to its smallest one, then its smaller neighbours likewise
     (the alternating large-star and small-star steps), which shortens paths by
     half at least, so rounds grow with the logarithm of the longest chain. It
-    ends when a round changes nothing.
+    ends when a round changes nothing. The smallest neighbours are written before
+    the edges join them, as Spark splits a node with very many edges only in a
+    join of plain tables.
     """
     edges = write_and_reread(
         links.where(F.col(left) != F.col(right))
@@ -32,14 +34,14 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("node", F.col("component").alias("next")).union(
         edges.select(F.col("component"), F.col("node")))
-    lowest = both.groupBy(F.col("node").alias("centre")).agg(F.min("next").alias("lowest"))
+    lowest = write_and_reread(both.groupBy(F.col("node").alias("centre")).agg(F.min("next").alias("lowest")))
     return (both.join(lowest, F.col("node") == F.col("centre")).where(F.col("next") > F.col("node"))
             .select(F.col("next").alias("node"), F.least("lowest", "node").alias("component")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     edges = write_and_reread(edges)
-    lowest = edges.groupBy(F.col("node").alias("centre")).agg(F.min("component").alias("lowest"))
+    lowest = write_and_reread(edges.groupBy(F.col("node").alias("centre")).agg(F.min("component").alias("lowest")))
     moved = (edges.join(lowest, F.col("node") == F.col("centre")).where(F.col("component") != F.col("lowest"))
              .select(F.col("component").alias("node"), F.col("lowest").alias("component")))
     return moved.union(lowest).distinct()
