@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludex.operators.common import unused_name
 from ludex.sources.scratch import write_and_reread
 
 WINDOW = 3
@@ -88,17 +89,19 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     stay, unless they are all that both documents hold. A null text stays null;
     a text of which all sentences go becomes empty.
     """
-    gone = write_and_reread(repeated_positions(docs).select(F.col("doc_id").alias("_gone_id"), "positions"))
-    gone = gone.withColumnRenamed("positions", "_positions")
+    # The helper columns take names that the documents don't have.
+    gone_id, positions, sentences, left = (unused_name(docs, name) for name in ("_gone_id", "_positions", "_sentences", "_left"))
+    gone = write_and_reread(repeated_positions(docs.select("doc_id", "text")).select(
+        F.col("doc_id").alias(gone_id), "positions")).withColumnRenamed("positions", positions)
     # What goes grows with the corpus, so both sides meet by id at every size.
-    joined = docs.join(gone.hint("merge"), docs["doc_id"] == gone["_gone_id"], "left")
-    found = F.when(F.col("_positions").isNotNull(), _sentences(F.col("text")))
-    joined = joined.withColumn("_sentences", found)
-    everything = F.sequence(F.lit(0), F.size("_sentences") - 1)
-    left = F.transform(F.array_except(everything, "_positions"), lambda i: F.get("_sentences", i))
-    lost = F.array_distinct(F.transform("_positions", lambda i: F.get("_sentences", i)["line"]))
-    joined = joined.withColumn("_left", F.when(F.col("_positions").isNotNull(), left))
-    kept = [F.when(F.col("_positions").isNull(), F.col("text")).otherwise(_joined(F.col("_left"))).alias("text")
+    joined = docs.join(gone.hint("merge"), docs["doc_id"] == gone[gone_id], "left")
+    found = F.when(F.col(positions).isNotNull(), _sentences(F.col("text")))
+    joined = joined.withColumn(sentences, found)
+    everything = F.sequence(F.lit(0), F.size(sentences) - 1)
+    stays = F.transform(F.array_except(everything, positions), lambda i: F.get(sentences, i))
+    lost = F.array_distinct(F.transform(positions, lambda i: F.get(sentences, i)["line"]))
+    joined = joined.withColumn(left, F.when(F.col(positions).isNotNull(), stays))
+    kept = [F.when(F.col(positions).isNull(), F.col("text")).otherwise(_joined(F.col(left))).alias("text")
             if name.lower() == "text" else F.col(f"`{name}`")
             for name in docs.columns if name.lower() != "removed_lines"]
-    return joined.select(*kept, F.when(F.col("_positions").isNull(), 0).otherwise(F.size(lost)).alias("removed_lines"))
+    return joined.select(*kept, F.when(F.col(positions).isNull(), 0).otherwise(F.size(lost)).alias("removed_lines"))

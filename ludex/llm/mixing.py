@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludex.operators.common import unused_name
 from ludex.sources.scratch import write_and_reread
 
 # A larger mean is drawn as a sum of equal parts, each with a mean of at most this.
@@ -57,27 +58,30 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, d
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, default_weight: float = 1.0,
-                total: float | None = None, seed: int = 0) -> DataFrame:
+                total: float | None = None, seed: int = 0, number: str = "copy") -> DataFrame:
     """The documents repeated to their sources' weights and shuffled, with ``copy`` counting from 1.
 
     ``docs`` needs ``doc_id`` and ``source``; all its columns are returned,
-    except that an own column named ``copy`` is replaced. Documents may be
+    except that an own column named ``copy`` is replaced. ``number`` gives the
+    counting column another name. Documents may be
     drawn no time, which is how a source shrinks. Rows that repeat a
     ``doc_id`` are drawn the same number of times each. An empty table gives
     an empty mixture.
     """
     rates = repetition_rates(docs, weights, default_weight, total)
-    parts = F.greatest(F.lit(1), F.ceil(F.col("rate") / LARGEST_PART).cast("int"))
-    drawn = write_and_reread(rates.select(F.col("source").alias("_source"), parts.alias("_parts"),
-                                          _cumulative(F.col("rate") / parts).alias("_chances")))
-    copies = F.aggregate(
-        F.sequence(F.lit(1), F.col("_parts")), F.lit(0),
+    # The helper columns take names that the documents don't have.
+    source, parts, chances, copies = (unused_name(docs, name) for name in ("_source", "_parts", "_chances", "_copies"))
+    n_parts = F.greatest(F.lit(1), F.ceil(F.col("rate") / LARGEST_PART).cast("int"))
+    drawn = write_and_reread(rates.select(F.col("source").alias(source), n_parts.alias(parts),
+                                          _cumulative(F.col("rate") / n_parts).alias(chances)))
+    times = F.aggregate(
+        F.sequence(F.lit(1), F.col(parts)), F.lit(0),
         lambda count, part: count + F.size(F.filter(
-            "_chances", lambda chance: chance <= _uniform(F.col("doc_id"), F.lit(seed), part))))
-    kept = [F.col(f"`{name}`") for name in docs.columns if name.lower() != "copy"]
-    mixed = (docs.join(drawn, docs["source"].cast("string").eqNullSafe(drawn["_source"]))
-             .withColumn("_copies", copies).where("_copies > 0")
-             .select(*kept, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy")))
+            chances, lambda chance: chance <= _uniform(F.col("doc_id"), F.lit(seed), part))))
+    kept = [F.col(f"`{name}`") for name in docs.columns if name.lower() != number.lower()]
+    mixed = (docs.join(drawn, docs["source"].cast("string").eqNullSafe(drawn[source]))
+             .withColumn(copies, times).where(F.col(copies) > 0)
+             .select(*kept, F.explode(F.sequence(F.lit(1), F.col(copies))).alias(number)))
     # Hashing copies to partitions and sorting each by another hash is a global shuffle in one exchange.
-    return (mixed.repartition(F.xxhash64("doc_id", "copy", F.lit(seed)))
-            .sortWithinPartitions(F.xxhash64("copy", "doc_id", F.lit(seed + 1))))
+    return (mixed.repartition(F.xxhash64("doc_id", number, F.lit(seed)))
+            .sortWithinPartitions(F.xxhash64(number, "doc_id", F.lit(seed + 1))))

@@ -33,6 +33,14 @@ def test_empty_table(spark):
     assert line_dedup.drop_repeated_passages(documents(spark, [])).collect() == []
 
 
+def test_columns_of_any_name_keep_their_values(spark):
+    names = ["_positions", "_gone_id", "_sentences", "_left", "hash_a", "line"]
+    docs = documents(spark, TEXTS, **dict.fromkeys(names, "x"))
+    rows = line_dedup.drop_repeated_passages(docs).collect()
+    assert {row["doc_id"]: row["text"] for row in rows} == brute_force(TEXTS)
+    assert all(row[name] == name for row in rows for name in names)
+
+
 def cleaned(spark, texts):
     rows = line_dedup.drop_repeated_passages(documents(spark, texts)).collect()
     return [row["text"] for row in sorted(rows, key=lambda row: row["doc_id"])]

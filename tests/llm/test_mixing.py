@@ -41,3 +41,10 @@ def test_large_means_are_drawn_in_parts(spark):
 def test_empty_and_null_rows(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, other string")
     assert mixing.mix_sources(docs, total=20.0).count() >= len(rows)
+
+
+@pytest.mark.parametrize("name", ["_parts", "_source", "_chances", "_copies", "rate", "weight"])
+def test_columns_of_any_name_keep_their_values(spark, name):
+    docs = table(spark, [("a", 30), (None, 3)], extra=name)
+    rows = mixing.mix_sources(docs, total=330.0).collect()
+    assert len(rows) > 200 and all(row[name] == "own" for row in rows)
