@@ -10,8 +10,11 @@ from ludex.functions.lists import parse_list_literal, split_list, strip_brackets
 from ludex.functions.numbers import leading_int, strict_int
 from ludex.functions.text import all_digits, strip
 from ludex.operators.documents import owner_bounds_document
+from ludex.operators.history import extend_history
 from ludex.operators.relational import owner_bounds_relational
-from ludex.sources.staged import Sources
+from ludex.session import output_dir
+from ludex.sources.staged import Sources, table_path
+from ludex.sources.tables import VersionedTable
 
 # Counter fields compared under the lenient and the strict number rules.
 COUNTER_FIELDS = ("peak_ccu", "dlc_count", "positive", "negative", "achievements", "recommendations")
@@ -23,6 +26,19 @@ def release_date_parsing(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog.select("row_no", parse_date(F.trim("release_date"), CATALOG_DATE_FORMATS).alias("release_date"))
 
 
+def game_change_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The states each game's catalogue record has had, with its prices and reach.
+
+    The history is stored with all hub columns. Later runs extend it by the
+    records that have arrived since; a replaced table starts a new one.
+    """
+    out = output_dir(spark, "game_change_history", source_dir, [table_path(source_dir, "catalog_rows")])
+    history = VersionedTable(spark, out)
+    history.commit(extend_history(history.current(), Sources(spark, source_dir).catalog_rows))
+    return history.current().select("app_id", "version", "from_row_no", "to_row_no", "price_usd", "owners_min", "owners_max",
+                                    "peak_ccu", "changed")
+
+
 def owner_bounds_strict(c):
     """Exactly two pieces at ' - ', each all digits after stripping; else both null."""
     parts = F.split(c, " - ")

@@ -196,6 +196,11 @@ def matchable_series(series: DataFrame, totals_table: DataFrame) -> DataFrame:
     return typed.join(period_keys(totals_table), ["year", "month"], "left_semi")
 
 
+def monthly_series_by_title(series: DataFrame, totals_table: DataFrame) -> DataFrame:
+    """The series row that counts for each (title key, year, month): the one with the lowest row_no."""
+    return first_per_key(matchable_series(series, totals_table), ["title_key", "year", "month"], ["row_no"])
+
+
 def build_series_fact(series: DataFrame, hub: DataFrame, totals_table: DataFrame,
                       hot_title_keys: list | None = None) -> DataFrame:
     """``twitch_month``: one row per (app_id, year, month), lowest matched row_no winning.
@@ -206,7 +211,7 @@ def build_series_fact(series: DataFrame, hub: DataFrame, totals_table: DataFrame
     by many games, such as a placeholder title) join map-side against a
     broadcast of their few series rows instead of meeting in one partition.
     """
-    winners = first_per_key(matchable_series(series, totals_table), ["title_key", "year", "month"], ["row_no"])
+    winners = monthly_series_by_title(series, totals_table)
     joined = join_splitting_hot_keys(hub_title_keys(hub), winners, "title_key", hot_title_keys or [])
     return joined.select(*SERIES_FACT_COLUMNS)
 

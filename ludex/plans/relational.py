@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ludex.functions.text import all_digits
 from ludex.operators import relational as rel
 from ludex.operators.common import hot_keys
-from ludex.operators.quality import hub_rule_violations, key_uniqueness_violations, orphan_references
+from ludex.operators.quality import broken_rules, hub_rule_violations, key_uniqueness_violations, orphan_references
 from ludex.session import apply_settings
 from ludex.sources.tables import write_tables
 
@@ -28,6 +28,8 @@ TABLES = (
     "game_developer", "game_publisher", "game_genre", "game_category", "game_tag", "game_language",
     "platform", "game_platform", "twitch_global_month", "twitch_month", "metacritic_entry",
 )
+# Every row or key that breaks a declared rule of the model, whichever table it is in.
+BROKEN_RULES = "_report/broken_rules"
 
 
 def relational_model_load(spark: SparkSession, catalog: DataFrame, series: DataFrame, totals: DataFrame,
@@ -82,11 +84,15 @@ def relational_model_load(spark: SparkSession, catalog: DataFrame, series: DataF
     # Wave 3: the five dimension tables and their bridges, over the written dimensions.
     bridges = rel.bridges_from_items(items.where(F.col("app_key").isNotNull()), dims)
     w3 = {path("_report/bridge_orphans"): items.where(F.col("app_key").isNull()).select("kind", "row_no", "item")}
+    checked = {"game": hub, "language": w2[path("language")], "twitch_global_month": totals_table,
+               "twitch_month": w2[path("twitch_month")], "metacritic_entry": w2[path("metacritic_entry")]}
     for kind in ("developer", "publisher", "genre", "category", "tag"):
-        w3[path(kind)] = dims.where(F.col("kind") == kind).select(
+        w3[path(kind)] = checked[kind] = dims.where(F.col("kind") == kind).select(
             F.col("id").alias(f"{kind}_id"), F.col("name").alias(f"{kind}_name"))
         w3[path(f"game_{kind}")] = bridges.where(F.col("kind") == kind).select(
             "app_id", F.col("id").alias(f"{kind}_id"))
+    w3[path(BROKEN_RULES)] = broken_rules(checked, *[w2[path(f"_report/{report}")] for report in (
+        "hub_rule_violations", "repeated_keys", "orphan_references")])
     write_tables(w3)
 
     counts = [spark.read.parquet(path(t)).agg(F.count("*").alias("n")).select(F.lit(t).alias("table_name"), "n")
