@@ -17,7 +17,7 @@ from ludex.sources.tables import overwrite_table, write_tables
 
 
 def _for_each_game(hub: DataFrame, by_title: DataFrame) -> DataFrame:
-    """What is known of each title, for every game of that title; ``hub`` is a written table."""
+    """What is known of each title, for every game of that title. Both are written tables, as they are read twice."""
     games = rel.hub_title_keys(hub)
     return join_splitting_hot_keys(games, by_title, "title_key", hot_keys(games, "title_key")).drop("title_key")
 
@@ -41,8 +41,9 @@ def release_attention_curve(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def attention_waves(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each game's streaming history as waves of unbroken months: how long they last, and which games come back."""
-    hub, totals, monthly = _written_model(spark, source_dir, output_dir(spark, "attention_waves", source_dir))
-    return _for_each_game(hub, att.attention_waves(monthly, totals))
+    out = output_dir(spark, "attention_waves", source_dir)
+    hub, totals, monthly = _written_model(spark, source_dir, out)
+    return _for_each_game(hub, overwrite_table(att.attention_waves(monthly, totals), f"{out}/title_waves"))
 
 
 def attention_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,14 +63,14 @@ def attention_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def review_platform_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each game's hours watched next to its critic scores on every review platform."""
-    src = Sources(spark, source_dir)
-    hub, _, monthly = _written_model(spark, source_dir, output_dir(spark, "review_platform_hours", source_dir))
+    src, out = Sources(spark, source_dir), output_dir(spark, "review_platform_hours", source_dir)
+    hub, _, monthly = _written_model(spark, source_dir, out)
     reviews = rel.typed_reviews_for_fact(with_unified_platform(src.critic_reviews, src.platform_aliases))
     scores = first_per_key(reviews.where("title_key != ''"), ["title_key", "platform"], ["row_no"])
     hours = monthly.groupBy("title_key").agg(F.sum("hours_watched").alias("hours_watched"))
     by_title = scores.join(hours, "title_key", "left").select(
         "title_key", "platform", "meta_score", "user_review", F.coalesce("hours_watched", F.lit(0)).alias("hours_watched"))
-    return _for_each_game(hub, by_title)
+    return _for_each_game(hub, overwrite_table(by_title, f"{out}/title_scores"))
 
 
 def family_totals(catalog: DataFrame, series: DataFrame, totals: DataFrame, reviews: DataFrame) -> DataFrame:
