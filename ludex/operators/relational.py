@@ -133,16 +133,19 @@ def period_totals_candidates(totals: DataFrame) -> DataFrame:
             ))
 
 
+def valid_period_totals(totals: DataFrame) -> DataFrame:
+    """Typed totals rows of a valid (year, month), before the dedupe."""
+    return period_totals_candidates(totals).where(F.col("month").between(1, 12) & F.col("year").isNotNull())
+
+
 def build_period_totals(totals: DataFrame) -> DataFrame:
     """``twitch_global_month``: one row per valid (year, month), the lowest row_no winning."""
-    valid = period_totals_candidates(totals).where(F.col("month").between(1, 12) & F.col("year").isNotNull())
-    return first_per_key(valid, ["year", "month"], ["row_no"]).select(*TOTALS_TABLE_COLUMNS)
+    return first_per_key(valid_period_totals(totals), ["year", "month"], ["row_no"]).select(*TOTALS_TABLE_COLUMNS)
 
 
 def period_totals_dropped(totals: DataFrame) -> DataFrame:
     """Totals rows left out of the table, with the reason."""
-    cand = period_totals_candidates(totals)
-    valid = cand.where(F.col("month").between(1, 12) & F.col("year").isNotNull())
+    valid = valid_period_totals(totals)
     kept = first_per_key(valid.select("row_no", "year", "month"), ["year", "month"], ["row_no"])
     bad = totals.join(valid.select("row_no"), "row_no", "left_anti").select(
         "row_no", F.lit("bad year or month").alias("reason"))
