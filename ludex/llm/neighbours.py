@@ -191,14 +191,15 @@ def nearest_by_inner_product(vectors: DataFrame, is_query, k: int = 20, certaint
                               .select("point", "vector", (F.col("leaf") * tree.parts + part).alias("cell")))
     queries = placed.join(asked.select("point").distinct(), "point").select(
         F.col("point").alias("query"), "vector", F.lit(float("inf")).alias("bound"), "cell")
-    blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
     limit = chi_square_quantile(certainty, dimensions)
 
     def searched(visitors: DataFrame, first: bool) -> DataFrame:
-        left = visitors.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks)))
-        right = placed.select(F.col("cell").alias("of_cell"), F.col("point").alias("place"),
-                              F.col("vector").alias("placed"),
-                              F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")).alias("of_block"))
+        # A cell is copied only when more queries visit it than fit a block; cells that none visits are left out.
+        visited = write_and_reread(visitors.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / QUERY_BLOCK).alias("blocks")))
+        left = visitors.join(visited, "cell").withColumn("block", F.pmod(F.xxhash64("query"), F.col("blocks"))).drop("blocks")
+        right = placed.join(visited, "cell").select(
+            F.col("cell").alias("of_cell"), F.col("point").alias("place"), F.col("vector").alias("placed"),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("of_block"))
         return write_and_reread(left.groupBy("cell", "block").cogroup(right.groupBy("of_cell", "of_block"))
                                 .applyInArrow(_search(tree, k + 1, limit, first), FOUND))
 
