@@ -16,31 +16,30 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Addresses of sites that a crawl for text can do without, as blocklists commonly hold them.
-UNWANTED = (
-    "http://casino-royal.example/slots/1", "https://www.best-casino.example/en/12", "http://online-casino.example/win",
-    "https://free-bets.example/bonus", "http://sports-bet.example/odds/7", "https://bet-win.example/live",
-    "http://poker-win.example/table/3", "https://jackpot-slots.example/free", "http://cheap-pills.example/buy",
-    "https://www.pills-shop.example/en/4", "http://diet-pills.example/offer", "https://cheap-meds.example/order/2",
-    "http://adult-video.example/watch", "https://xxx-adult.example/cam", "http://adult-chat.example/1",
-    "https://porn-tube.example/video/9", "http://ads-track.example/click", "https://ad-track.example/pixel.gif",
-    "http://track-ads.example/r/55", "https://ads-server.example/banner", "http://spam-links.example/page/8",
-    "https://link-farm.example/seo/3", "http://spam-site.example/en/6", "https://seo-farm.example/backlinks",
-    "http://replica-watches.example/cheap", "https://cheap-loans.example/apply", "http://free-crack.example/download",
-    "https://warez-free.example/keygen",
-)
-# Addresses of ordinary sites.
-WANTED = (
-    "https://www.city-library.example/en/opening-hours", "http://blog.gardener.example/en/52", "https://news.example/world/2021/03",
-    "https://www.university.example/research/physics", "http://m.weather.example/en/14", "https://blog.teacher.example/de/8",
-    "https://www.museum.example/fr/collection/31", "http://history.example/articles/rome", "https://recipes.example/en/bread",
-    "https://www.health-office.example/es/vaccines", "http://forum.cyclists.example/thread/77", "https://docs.example/manual/install",
-    "https://travel-notes.example/es/madrid", "http://blog.astronomer.example/en/moon", "https://www.theatre.example/de/programm",
-    "https://science-journal.example/issue/12", "http://local-paper.example/fr/345", "https://www.parliament.example/en/debates",
-    "https://book-reviews.example/en/901", "http://chess-club.example/results", "https://m.railway.example/de/timetable",
-    "https://blog.painter.example/fr/66.html", "http://www.farmers-market.example/en/stalls", "https://open-source.example/free-software",
-    "https://encyclopedia.example/en/tracking-stations", "http://blog.runner.example/es/5", "https://www.school.example/en/maths/3",
-    "https://music-theory.example/de/harmony",
+# Words that name sites a crawl for text can do without: gambling, pills, adult content, adverts, spam and piracy.
+UNWANTED_WORDS = """
+    casino roulette poker jackpot slots betting bookmaker gambling blackjack lottery bingo-bonus free-spins
+    pills viagra steroids cheap-meds diet-pills weight-loss-offer porn xxx adult-video sex-cam escorts nudes hookup
+    adserver ads-click ad-banner popup-ads clicktracker pixel-track affiliate-ads spam link-farm backlinks buy-followers
+    replica-watches payday-loans quick-cash get-rich crack-download keygen warez serials torrent-movies
+""".split()
+# Words that name ordinary sites.
+WANTED_WORDS = """
+    library museum university school college kindergarten hospital clinic dentist parliament council ministry court police
+    weather news gazette tribune chronicle radio television magazine journal encyclopedia dictionary archive gallery theatre
+    opera cinema orchestra choir festival history physics chemistry biology astronomy geology mathematics medicine law
+    economics philosophy language grammar poetry novels comics bookshop publisher printing recipes bakery kitchen restaurant
+    cheese coffee brewery vineyard garden flowers forest farmers beekeeping fishing animals veterinary birds horses cycling
+    running football tennis chess swimming climbing sailing hiking travel hotel hostel camping railway airport ferry harbour
+    bridges traffic maps city village island mountain river valley beach castle church monastery charity volunteers
+    engineering software developer manual forum wiki open-source database hardware electronics robotics photography painting
+    pottery knitting woodwork furniture architecture construction plumber insurance bank accounting jobs careers family
+    parenting fashion shoes toys tools bikes cars tractors energy solar recycling climate ocean green-north blue-stone
+""".split()
+# How addresses are built; both kinds use all of these, so that only the words tell them apart.
+ADDRESSES = (
+    "https://www.{}.example/en/12", "http://{}.example/", "https://blog.{}.example/2021/03/7.html", "http://m.{}.example/de/345",
+    "https://my-{}.example/page/8", "http://www.{}-online.example/fr/61", "https://shop.example/{}/4", "http://{}24.example/es/a-9",
 )
 
 
@@ -82,9 +81,13 @@ def _grams(length: int = 4) -> Column:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The built-in table of labelled addresses: ``url, label``, where 1 means unwanted."""
-    return spark.createDataFrame([(url, 1.0) for url in UNWANTED] + [(url, 0.0) for url in WANTED],
-                                 "url string, label double")
+    """The built-in table of labelled addresses: ``url, label``, where 1 means unwanted.
+
+    Every word stands in two addresses. Most are ordinary, so an address that resembles none is allowed.
+    """
+    rows = [(ADDRESSES[(i + turn) % len(ADDRESSES)].format(word), label)
+            for words, label in ((UNWANTED_WORDS, 1.0), (WANTED_WORDS, 0.0)) for i, word in enumerate(words) for turn in (0, 3)]
+    return spark.createDataFrame(rows, "url string, label double")
 
 
 def _with_parts(urls: DataFrame) -> DataFrame:

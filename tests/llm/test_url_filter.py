@@ -35,3 +35,13 @@ def test_unseen_addresses(spark, model):
     wanted = ["https://blog.carpenter.test/en/3", "http://www.observatory.test/de/8", "https://cookbook.test/fr/7.html"]
     rows = judged(spark, model, unwanted + wanted)
     assert [rows[i]["verdict"] for i in range(6)] == ["block"] * 3 + ["allow"] * 3
+
+
+def test_ordinary_hosts_are_rarely_blocked(spark, model):
+    # Hosts made up for this test, of words that the labelled table does not hold.
+    words = ("lantern puppet quarry saddle walnut glacier violin harvest cobbler meadow lighthouse thimble orchard falcon "
+             "compass blanket sparrow tunnel copper almond windmill parcel ladder marble thunder pepper velvet canyon "
+             "otter juniper").split()
+    assert not set(words) & set(url_filter.WANTED_WORDS)
+    rows = judged(spark, model, [f"https://{word}.test/en/{i}" for i, word in enumerate(words)])
+    assert sum(row["verdict"] == "block" for row in rows.values()) <= 1
