@@ -46,7 +46,8 @@ def suggest_titles(titles: DataFrame, catalogue: DataFrame) -> DataFrame:
     forms = shortened_forms(wanted.where(F.char_length("title_key") > LENGTH_PER_EDIT).select("title_key").distinct(), "title_key")
     others = shortened_forms(known.select(F.col("title_key").alias("suggestion"), "games"), "suggestion")
     distance = F.levenshtein("title_key", "suggestion", MAX_DISTANCE)
-    near = (forms.join(others, ["form", "digits"]).select("title_key", "suggestion", "games").distinct()
+    # Each key has hundreds of forms, so both sides meet by shuffle: as a broadcast they would fill the driver.
+    near = (forms.hint("merge").join(others, ["form", "digits"]).select("title_key", "suggestion", "games").distinct()
             .withColumn("distance", distance)
             .where((F.col("distance") > 0) & (F.col("distance") * LENGTH_PER_EDIT < F.char_length("title_key"))))
     nearest = near.groupBy("title_key").agg(F.min("distance").alias("distance"))

@@ -43,3 +43,11 @@ def test_suggestions_match_comparing_all_pairs(spark):
     want = plain_suggestions(titles, games)
     assert len(got) == len(want) and {tuple(row) for row in got} == want
     assert ("series", "half lif 2", "half life 2", 1, 1) in want and ("reviews", "portl", "portal", 1, 2) in want
+
+
+def test_shortened_forms_meet_by_shuffle(spark, capsys):
+    # Spark knows how small a range is, so it would broadcast these.
+    titles = spark.range(9).selectExpr("'series' AS source", "concat('half lif ', id) AS title_key")
+    suggest_titles(titles, spark.range(9).selectExpr("concat('half life ', id) AS title_key")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [form#" in plan and "BroadcastHashJoin [form#" not in plan
