@@ -1,15 +1,17 @@
 """Extract a page's main text from its HTML.
 
-Where a page marks its article, the article's blocks are the text. Where it
-does not, pages of the same host that are next to each other by path are
-compared: their text lines are aligned by longest common subsequence, and lines
-that both have belong to the template and go.
+Pages of the same host that are next to each other by path are compared: their
+text lines are aligned by longest common subsequence, and lines that both have
+belong to the template and go. Articles may quote each other, and adverts may
+differ from page to page, so a page that marks its article is then checked
+against that: the article's lines stay and no others do.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator, Sequence
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -42,21 +44,20 @@ BETWEEN_BLOCKS = "\n\n"
 
 
 class _Reader(HTMLParser):
-    """Collects the text blocks of a page, inside and outside its article."""
+    """Collects the text blocks of a page, each with whether it lies inside the article."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool]] = []  # name, and whether it and all below is frame
         self.in_article = 0
-        self.article: list[str] = []
-        self.outside: list[str] = []
+        self.blocks: list[tuple[str, bool]] = []
         self.words: list[str] = []
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.words).split())
         self.words.clear()
         if text:
-            (self.article if self.in_article else self.outside).append(text)
+            self.blocks.append((text, self.in_article > 0))
 
     def _close(self, index: int) -> None:
         self._end_block()
@@ -104,22 +105,22 @@ class _Reader(HTMLParser):
             self.words.append(data)
 
 
-def text_blocks(html: str) -> tuple[list[str], list[str]]:
-    """The text blocks inside the page's article and those outside, without menus, forms, adverts and the like."""
+def text_blocks(html: str) -> list[tuple[str, bool]]:
+    """The page's text blocks, without menus, forms, adverts and the like, and whether each lies inside the article."""
     reader = _Reader()
     reader.feed(html)
     reader.close()
     reader._end_block()
-    return reader.article, reader.outside
+    return reader.blocks
 
 
-def _common_lengths(lines: list[str], others: list[str]) -> list[int]:
+def _common_lengths(lines: Sequence[Hashable], others: Sequence[Hashable]) -> list[int]:
     """The length of the longest common subsequence of ``lines`` and each beginning of ``others``, the empty one first.
 
     One whole number holds a row of the alignment table, a bit for each line,
     so a page of very many lines needs no table.
     """
-    places: dict[str, int] = {}
+    places: dict[Hashable, int] = {}
     for i, line in enumerate(others):
         places[line] = places.get(line, 0) | 1 << i
     every = (1 << len(others)) - 1
@@ -133,7 +134,7 @@ def _common_lengths(lines: list[str], others: list[str]) -> list[int]:
     return lengths
 
 
-def shared_lines(lines: list[str], others: list[str]) -> set[int]:
+def shared_lines(lines: Sequence[Hashable], others: Sequence[Hashable]) -> set[int]:
     """Positions of ``lines`` in a longest common subsequence with ``others``.
 
     Halving ``lines`` and cutting ``others`` where both halves align best keeps the memory linear.
@@ -155,8 +156,8 @@ def shared_lines(lines: list[str], others: list[str]) -> set[int]:
     return found
 
 
-def without_template(lines: list[str], neighbours: list[list[str]]) -> list[str]:
-    """The lines that no neighbouring page shares.
+def template_lines(lines: Sequence[Hashable], sizes: Sequence[int], neighbours: list[Sequence[Hashable]]) -> set[int]:
+    """Positions of the lines, ``sizes`` characters long, that a neighbouring page shares.
 
     A neighbour that shares more than half of the text is a copy of the page,
     which says nothing about the template, and is passed over.
@@ -164,46 +165,69 @@ def without_template(lines: list[str], neighbours: list[list[str]]) -> list[str]
     template: set[int] = set()
     for others in neighbours:
         shared = shared_lines(lines, others)
-        if 2 * sum(len(lines[i]) for i in shared) <= sum(map(len, lines)):
+        if 2 * sum(sizes[i] for i in shared) <= sum(sizes):
             template |= shared
+    return template
+
+
+def without_template(lines: list[str], neighbours: list[list[str]]) -> list[str]:
+    """The lines that no neighbouring page shares, copies of the page aside."""
+    template = template_lines(lines, [len(line) for line in lines], neighbours)
     return [line for i, line in enumerate(lines) if i not in template]
 
 
-def _read_articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's lines as hashes, which are all that a comparison needs, and their lengths."""
     for batch in batches:
-        texts = []
-        for html in batch.column(2):
-            article, outside = text_blocks(html.as_py() or "")
-            texts.append(BETWEEN_BLOCKS.join(article or outside))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
-                                         names=["page_id", "url", "text"])
+        lines, sizes = [], []
+        for html in batch.column(3):
+            texts = [text for text, _ in text_blocks(html.as_py() or "")]
+            lines.append([int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+                          for text in texts])
+            sizes.append([len(text) for text in texts])
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:3], pa.array(lines, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int32()))],
+            names=["page", "host", "path", "lines", "sizes"])
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pages come sorted by range, host and path; three are held at a time. Pages lent by other ranges give no row."""
-    def result(page: tuple, near: list[tuple | None]) -> Iterator[pa.RecordBatch]:
-        page_id, url, place, lent, lines = page
-        if not lent:
-            others = [other[4] for other in near if other and other[2] == place]
-            yield pa.RecordBatch.from_pydict(
-                {"page_id": pa.array([page_id], pa.int64()), "url": pa.array([url], pa.string()),
-                 "text": pa.array([BETWEEN_BLOCKS.join(without_template(lines, others))], pa.string())})
+    def template(page: tuple, near: list[tuple | None]) -> list[int]:
+        _, place, _, lines, sizes = page
+        return sorted(template_lines(lines, sizes, [other[3] for other in near if other and other[1] == place]))
 
     before, page = None, None
     for batch in batches:
-        for page_id, url, html, host, part, lent in zip(*(column.to_pylist() for column in batch.columns)):
-            after = (page_id, url, (part, host), lent, text_blocks(html or "")[1])
-            if page:
-                yield from result(page, [before, after])
+        keys, templates = [], []
+        for key, host, part, lent, lines, sizes in zip(*(column.to_pylist() for column in batch.columns)):
+            after = (key, (part, host), lent, lines, sizes)
+            if page and not page[2]:
+                keys.append(page[0])
+                templates.append(template(page, [before, after]))
             before, page = page, after
-    if page:
-        yield from result(page, [before, None])
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(templates, pa.list_(pa.int32()))],
+                                         names=["page", "template"])
+    if page and not page[2]:
+        yield pa.RecordBatch.from_arrays([pa.array([page[0]], pa.int64()), pa.array([template(page, [before])], pa.list_(pa.int32()))],
+                                         names=["page", "template"])
+
+
+def _own_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines that are no template; where the page marks an article, exactly the article's."""
+    for batch in batches:
+        texts = []
+        for html, template in zip(batch.column(2), batch.column(3).to_pylist()):
+            blocks, shared = text_blocks(html.as_py() or ""), set(template or ())
+            own = [text for i, (text, _) in enumerate(blocks) if i not in shared]
+            texts.append(BETWEEN_BLOCKS.join([text for text, in_article in blocks if in_article] or own))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
+                                         names=["page_id", "url", "text"])
 
 
 def _with_lent_pages(pages: DataFrame) -> DataFrame:
     """The pages dealt to ranges by host and path; each range is lent the page before it and the one after it."""
-    place = F.struct("host", "path", "page_id")
-    dealt = write_and_reread(pages.repartitionByRange("host", "path", "page_id").withColumn("part", F.spark_partition_id()))
+    place = F.struct("host", "path", "page")
+    dealt = write_and_reread(pages.repartitionByRange("host", "path", "page").withColumn("part", F.spark_partition_id()))
     # One row for each range.
     in_order = Window.orderBy("part")
     ends = dealt.groupBy("part").agg(F.min(place).alias("first"), F.max(place).alias("last")).select(
@@ -219,18 +243,22 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are
     ignored. Character references are decoded and white space within a block
-    becomes one space. A null or empty page has an empty text. Pages without a
-    marked article are sorted by host and path over all partitions, so a host
-    of any size is spread, and each is compared with the page before and the
-    one after it, whichever partition has them; without a neighbour they keep
-    all their lines.
+    becomes one space. A null or empty page has an empty text. Pages are sorted
+    by host and path over all partitions, so a host of any size is spread, and
+    each is compared with the page before and the one after it, whichever
+    partition has them. Lines that it shares with them go, unless the page
+    marks an article, which then is the text. Without a neighbour or an article
+    a page keeps all its lines.
     """
-    columns = [F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string")]
-    schema = "page_id long, url string, text string"
-    marked = F.coalesce(F.col("html").rlike(r"(?i)<(article|main)\b"), F.lit(True))
-    articles = pages.where(marked).select(*columns).mapInArrow(_read_articles, schema)
+    columns = [F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
+               F.col("html").cast("string").alias("html")]
+    keyed = pages.select(*columns).withColumn("page", F.xxhash64("page_id", "url", "html"))
     host, path = host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")
-    others = (_with_lent_pages(pages.where(~marked).select(*columns, host, path)).repartition("part")
-              .sortWithinPartitions("part", "host", "path", "page_id")
-              .select("page_id", "url", "html", "host", "part", "lent").mapInArrow(_compare_neighbours, schema))
-    return articles.unionByName(others)
+    # Only hashes of lines are sorted; written first, as sorting reads its input twice.
+    hashed = write_and_reread(keyed.select("page", host, path, "html").mapInArrow(
+        _hash_lines, "page long, host string, path string, lines array<long>, sizes array<int>"))
+    templates = (_with_lent_pages(hashed).repartition("part").sortWithinPartitions("part", "host", "path", "page")
+                 .select("page", "host", "part", "lent", "lines", "sizes")
+                 .mapInArrow(_compare_neighbours, "page long, template array<int>").dropDuplicates(["page"]))
+    return (keyed.join(templates.hint("shuffle_hash"), "page", "left").select("page_id", "url", "html", "template")
+            .mapInArrow(_own_text, "page_id long, url string, text string"))

@@ -40,6 +40,16 @@ def test_template_lines_go_by_comparing_neighbours(spark):
     assert got[4] == "Welcome\n\nalone\n\nAll rights reserved"
 
 
+def test_pages_with_an_article_show_the_template_too(spark):
+    def page(i, tag):
+        return f"<div>Welcome</div><{tag}><p>{f'story {i} ' * 9}</p></{tag}><div>All rights reserved</div>"
+
+    empty = "<article></article>" + page(3, "div")
+    got = texts(spark, [("http://h.example/1", page(1, "article")), ("http://h.example/2", page(2, "div")),
+                        ("http://h.example/3", empty), ("http://h.example/4", page(1, "article"))])
+    assert got == {i: " ".join([f"story {n}"] * 9) for i, n in enumerate([1, 2, 3, 1])}
+
+
 @pytest.mark.parametrize("partitions", [1, 4, 60])
 def test_any_number_of_partitions_gives_the_same_text(spark, partitions):
     settings = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
